@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from roadwx.plans import inputs
 from roadwx.plans.models import (
+    ACCIDENT_WEATHER_JOIN_SQL,
+    DEDUPLICATED_WEATHER_SQL,
+    MART_SQL,
+    STAGED_ACCIDENTS_SQL,
+    STAGED_WEATHER_SQL,
     accident_mart,
     accident_weather_join,
     build_mart,
@@ -58,3 +63,16 @@ def stored_mart(spark: SparkSession, folder: str, target: str | None = None) ->
     """Build the mart and store it as a Parquet table, replacing any earlier one."""
     path = target or f"{scratch_dir(spark, 'warehouse')}/marts/obt_accidentes"
     return replace_table(mart(spark, folder), path)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the folder's tables as views.
+
+STAGED_ACCIDENTS_QUERY_SQL = f"WITH {STAGED_ACCIDENTS_SQL} SELECT * FROM staged_accidents"
+STAGED_WEATHER_QUERY_SQL = f"WITH {STAGED_WEATHER_SQL} SELECT * FROM staged_weather"
+DEDUPLICATED_WEATHER_QUERY_SQL = f"WITH {DEDUPLICATED_WEATHER_SQL} SELECT * FROM deduplicated_weather"
+ACCIDENT_KEYS_SQL = (
+    f"WITH {STAGED_ACCIDENTS_SQL} SELECT id_accidente, id_source_record, "
+    "strftime(data_inversa, '%Y-%m-%d') AS data_inversa, horario FROM staged_accidents"
+)
+ACCIDENTS_WITH_WEATHER_SQL = f"WITH {ACCIDENT_WEATHER_JOIN_SQL} SELECT * FROM accident_weather_join"
+MART_QUERY_SQL = f"WITH {MART_SQL} SELECT * FROM mart"

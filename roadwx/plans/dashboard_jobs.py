@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from roadwx.operators import reports as R
 from roadwx.plans import accident_jobs
-from roadwx.plans.models import stage_accidents
+from roadwx.plans.models import (
+    ACCIDENT_WEATHER_JOIN_SQL,
+    MART_SQL,
+    RAW_ACCIDENTS_SQL,
+    STAGED_ACCIDENTS_SQL,
+    stage_accidents,
+)
 from roadwx.plans import inputs
 from roadwx.functions import split_multivalue
 
@@ -131,3 +137,105 @@ def quoted_delimiter_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw accident rows whose road layout holds a ';' that survived quoting."""
     raw = inputs.accidents(spark, folder)
     return raw.where(F.col("tracado_via").contains(";")).select("id", "tracado_via")
+
+
+# Reference SQL (DuckDB) for the panels above with no filters and default parameters.
+
+
+def _pct_sql(part: str, total: str) -> str:
+    return f"CASE WHEN ({total}) > 0 THEN CAST((({part}) * 20000 + ({total})) // (2 * ({total})) AS DOUBLE) / 100.0 END"
+
+
+ACCIDENT_COUNT_SQL = f"WITH {MART_SQL} SELECT count(*) AS accidents FROM mart"
+
+TOP_CAUSES_SQL = f"""WITH {MART_SQL},
+g AS (SELECT causa_acidente, count(*) AS accidents FROM mart GROUP BY causa_acidente),
+k AS (SELECT *, row_number() OVER (ORDER BY accidents DESC, causa_acidente ASC) AS rank
+      FROM g ORDER BY accidents DESC, causa_acidente ASC LIMIT 5)
+SELECT CAST(rank AS INTEGER) AS rank, causa_acidente, accidents,
+  {_pct_sql('accidents', '(SELECT sum(accidents) FROM g)')} AS pct_of_total,
+  {_pct_sql('accidents', '(SELECT sum(accidents) FROM k)')} AS pct_of_top
+FROM k"""
+
+ACCIDENTS_BY_WEEKDAY_SQL = f"""WITH {MART_SQL}
+SELECT dia_semana, CAST(isodow(min(data_inversa)) AS INTEGER) AS weekday_no, count(*) AS accidents
+FROM mart GROUP BY dia_semana"""
+
+ACCIDENTS_DEATHS_BY_WEEKDAY_SQL = f"""WITH {MART_SQL}
+SELECT dia_semana, count(*) AS accidents, CAST(coalesce(sum(mortos), 0) AS BIGINT) AS mortos_total
+FROM mart GROUP BY dia_semana"""
+
+
+def _count_share_sql(column: str, rows: str = "mart") -> str:
+    return f"""g AS (SELECT {column}, count(*) AS accidents FROM {rows} GROUP BY {column})
+SELECT {column}, accidents, {_pct_sql('accidents', '(SELECT sum(accidents) FROM g)')} AS pct FROM g"""
+
+
+ACCIDENTS_BY_CONDITION_SQL = f"WITH {MART_SQL}, {_count_share_sql('condicao_metereologica')}"
+ACCIDENTS_BY_MEASURED_WEATHER_SQL = f"WITH {MART_SQL}, {_count_share_sql('clima_weather_desc')}"
+
+CASUALTIES_BY_CONDITION_SQL = f"""WITH {MART_SQL}
+SELECT condicao_metereologica AS condition, count(*) AS accidents,
+  CAST(coalesce(sum(mortos), 0) AS BIGINT) AS mortos_total,
+  CAST(coalesce(sum(feridos_leves), 0) AS BIGINT) AS feridos_leves_total,
+  CAST(coalesce(sum(feridos_graves), 0) AS BIGINT) AS feridos_graves_total
+FROM mart GROUP BY condicao_metereologica"""
+
+SEVERITY_RATES_SQL = f"""WITH {MART_SQL}
+SELECT dia_semana AS category, count(*) AS accidents,
+  CAST(sum(coalesce(mortos, 0)) AS DOUBLE) / count(*) AS deaths_per_accident,
+  CAST(sum(coalesce(mortos, 0) + coalesce(feridos_leves, 0) + coalesce(feridos_graves, 0)) AS DOUBLE) / count(*)
+    AS affected_per_accident
+FROM mart GROUP BY dia_semana"""
+
+STATE_SHARE_VS_NATIONAL_SQL = f"""WITH {MART_SQL},
+g AS (SELECT condicao_metereologica AS category, count(*) AS national_accidents,
+        count(*) FILTER (WHERE uf = 'RJ') AS state_accidents FROM mart GROUP BY condicao_metereologica)
+SELECT category, national_accidents, state_accidents,
+  {_pct_sql('national_accidents', '(SELECT sum(national_accidents) FROM g)')} AS national_pct,
+  {_pct_sql('state_accidents', '(SELECT sum(state_accidents) FROM g)')} AS state_pct
+FROM g"""
+
+PREVIOUS_PERIOD_CONDITION_SHARE_SQL = f"""WITH {MART_SQL},
+rows AS (SELECT * FROM mart WHERE uf IN ('RJ') AND data_inversa BETWEEN DATE '2025-07-01' AND DATE '2026-06-30'),
+{_count_share_sql('condicao_metereologica', 'rows')}"""
+
+REPORTED_VS_MEASURED_WEATHER_SQL = f"""WITH {MART_SQL},
+g AS (SELECT condicao_metereologica, clima_weather_desc, count(*) AS accidents FROM mart
+      GROUP BY condicao_metereologica, clima_weather_desc)
+SELECT condicao_metereologica, clima_weather_desc, accidents,
+  {_pct_sql('accidents', 'sum(accidents) OVER (PARTITION BY condicao_metereologica)')} AS pct_of_reported
+FROM g"""
+
+MART_PREVIEW_SQL = f"""WITH {MART_SQL}
+SELECT id_accidente, data_inversa, uf, municipio, condicao_metereologica, clima_weather_desc
+FROM mart ORDER BY id_accidente LIMIT 5"""
+
+ACCIDENT_HOTSPOT_CELLS_SQL = f"""WITH {STAGED_ACCIDENTS_SQL},
+c AS (SELECT lat_r, lon_r, count(*) AS accidents, CAST(coalesce(sum(mortos), 0) AS BIGINT) AS mortos_total
+      FROM staged_accidents WHERE lat_r IS NOT NULL AND lon_r IS NOT NULL GROUP BY lat_r, lon_r),
+k AS (SELECT *, row_number() OVER (ORDER BY accidents DESC, lat_r, lon_r) AS rank FROM c
+      ORDER BY accidents DESC, lat_r, lon_r LIMIT 20)
+SELECT CAST(rank AS INTEGER) AS rank, lat_r, lon_r, accidents, mortos_total,
+  {_pct_sql('accidents', '(SELECT sum(accidents) FROM c)')} AS pct
+FROM k"""
+
+WEATHER_MATCH_COVERAGE_SQL = f"""WITH {ACCIDENT_WEATHER_JOIN_SQL},
+g AS (SELECT uf, count(*) AS accidents,
+        count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS with_coordinates,
+        count(*) FILTER (WHERE clima_join_match) AS matched
+      FROM accident_weather_join GROUP BY uf)
+SELECT uf, accidents, with_coordinates, matched, {_pct_sql('matched', 'accidents')} AS match_pct FROM g"""
+
+ROAD_LAYOUT_BREAKDOWN_SQL = f"""WITH {STAGED_ACCIDENTS_SQL},
+f AS (SELECT DISTINCT id_accidente, mortos, trim(v, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)) AS layout_feature
+      FROM staged_accidents, unnest(string_split(tracado_via, ';')) AS t(v))
+SELECT layout_feature, count(*) AS accidents, CAST(coalesce(sum(mortos), 0) AS BIGINT) AS mortos_total
+FROM f WHERE layout_feature <> '' GROUP BY layout_feature"""
+
+ACCIDENT_COORDINATES_FILTER_SQL = f"""WITH {RAW_ACCIDENTS_SQL}
+SELECT id, data_inversa, latitude, longitude FROM raw_accidents
+WHERE latitude NOT IN ('NA', '') AND longitude NOT IN ('NA', '')"""
+
+QUOTED_DELIMITER_ROWS_SQL = f"""WITH {RAW_ACCIDENTS_SQL}
+SELECT id, tracado_via FROM raw_accidents WHERE contains(tracado_via, ';')"""

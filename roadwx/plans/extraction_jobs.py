@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roadwx.operators import enrich as E
 from roadwx.plans import inputs
-from roadwx.schemas import WEATHER_COLUMNS
+from roadwx.plans.models import RAW_ACCIDENTS_SQL
+from roadwx.schemas import ARCHIVE_TIMEZONE, HOURLY_VARIABLES, WEATHER_COLUMNS
 from roadwx.session import scratch_dir
 
 
@@ -178,3 +179,56 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
             break
     return spark.createDataFrame(
         summaries, "run_no int, dates_settled bigint, dates_failed bigint, requests_sent bigint, pending_after bigint")
+
+
+# Reference SQL (DuckDB) for the extraction jobs that have fixed results.
+_LOOKUP_KEYS_CTE = RAW_ACCIDENTS_SQL + """,
+lookup_keys AS (SELECT DISTINCT fecha, lat, lon FROM (
+  SELECT data_inversa AS fecha,
+    CAST(round(TRY_CAST(replace(latitude, ',', '.') AS DECIMAL(10,6)), 2) AS DECIMAL(10,2)) AS lat,
+    CAST(round(TRY_CAST(replace(longitude, ',', '.') AS DECIMAL(10,6)), 2) AS DECIMAL(10,2)) AS lon
+  FROM raw_accidents WHERE latitude NOT IN ('NA', '') AND longitude NOT IN ('NA', ''))
+  WHERE lat IS NOT NULL AND lon IS NOT NULL)"""
+
+_BATCHES_CTE = """
+batches AS (SELECT fecha,
+    CAST((row_number() OVER (PARTITION BY fecha ORDER BY lat, lon) - 1) // 100 AS INTEGER) AS batch_no,
+    CAST((row_number() OVER (PARTITION BY fecha ORDER BY lat, lon) - 1) % 100 AS INTEGER) AS position,
+    lat, lon FROM {source})"""
+
+_LISTS_SELECT = """SELECT fecha, batch_no, CAST(count(*) AS INTEGER) AS n_places,
+  string_agg(CAST(CAST(lat AS DOUBLE) AS VARCHAR), ',' ORDER BY position) AS latitudes,
+  string_agg(CAST(CAST(lon AS DOUBLE) AS VARCHAR), ',' ORDER BY position) AS longitudes
+FROM batches GROUP BY fecha, batch_no"""
+
+LOOKUP_KEYS_SQL = f"WITH {_LOOKUP_KEYS_CTE} SELECT * FROM lookup_keys"
+
+LOOKUP_BATCHES_SQL = f"WITH {_LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')} SELECT * FROM batches"
+
+REQUESTS_SQL = f"""WITH {_LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')},
+lists AS ({_LISTS_SELECT})
+SELECT fecha, batch_no, latitudes, longitudes, fecha AS start_date, fecha AS end_date,
+  '{",".join(HOURLY_VARIABLES)}' AS hourly, '{ARCHIVE_TIMEZONE}' AS timezone FROM lists"""
+
+PENDING_LOOKUP_KEYS_SQL = f"""WITH {_LOOKUP_KEYS_CTE}
+SELECT * FROM lookup_keys WHERE fecha NOT IN (
+  SELECT line FROM ledger_lines WHERE ledger IN ('progress', 'failed'))"""
+
+SETTLED_DATES_SQL = """SELECT line, bool_or(ledger = 'progress') AS in_progress, bool_or(ledger = 'failed') AS in_failed
+FROM ledger_lines GROUP BY line"""
+
+EXTRACTION_PROGRESS_SQL = f"""WITH {_LOOKUP_KEYS_CTE},
+d AS (SELECT fecha, count(*) AS pairs FROM lookup_keys GROUP BY fecha),
+s AS ({SETTLED_DATES_SQL}),
+j AS (SELECT d.pairs, coalesce(s.in_progress, false) AS done,
+        coalesce(s.in_failed, false) AND NOT coalesce(s.in_progress, false) AS failed
+      FROM d LEFT JOIN s ON d.fecha = s.line)
+SELECT count(*) AS total_dates, CAST(coalesce(sum(pairs), 0) AS BIGINT) AS total_pairs,
+  count(*) FILTER (WHERE done) AS complete_dates, count(*) FILTER (WHERE failed) AS failed_dates,
+  count(*) FILTER (WHERE NOT done AND NOT failed) AS pending_dates FROM j"""
+
+RESUME_PLAN_SQL = f"""WITH {_LOOKUP_KEYS_CTE},
+pending AS (SELECT * FROM lookup_keys WHERE fecha NOT IN (
+  SELECT line FROM ledger_lines WHERE trim(line) <> '' AND ledger IN ('progress', 'failed'))),
+{_BATCHES_CTE.format(source='pending')}
+{_LISTS_SELECT}"""

@@ -183,3 +183,98 @@ def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame) -> DataF
     return accident_mart(
         accident_weather_join(stage_accidents(accident_records_raw), stage_weather(weather_raw))
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the models compute, over tables
+# named accident_records and weather_hourly. Used by the tests to check the
+# DataFrame plans; each piece is a list of CTEs ending in a relation named as
+# the constant says.
+
+_EDGE_SQL = "||".join(f"chr({ord(ch)})" for ch in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0")
+
+
+def _strip_sql(column: str) -> str:
+    return f"trim({column}, {_EDGE_SQL})"
+
+
+def _int_sql(expr: str) -> str:
+    return f"TRY_CAST(round(TRY_CAST({expr} AS DECIMAL(38,18))) AS INTEGER)"
+
+
+def _wmo_case_sql(code: str) -> str:
+    arms = " ".join(f"WHEN {k} THEN '{v}'" for k, v in sorted(WMO_LABELS.items()))
+    return f"CASE {code} {arms} ELSE '{WMO_UNKNOWN}' END"
+
+
+RAW_ACCIDENTS_SQL = (
+    "raw_accidents AS (SELECT "
+    + ", ".join(f"{_strip_sql(c)} AS {c}" for c in ACCIDENT_COLUMNS)
+    + " FROM accident_records WHERE NOT suffix(source_file, '_utf8.csv'))"
+)
+
+STAGED_ACCIDENTS_SQL = RAW_ACCIDENTS_SQL + """,
+staged_accidents AS (SELECT
+  CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS id_accidente,
+  id AS id_source_record,
+  CAST(strptime(data_inversa, '%Y-%m-%d') AS DATE) AS data_inversa,
+  dia_semana,
+  strftime(strptime(horario, '%H:%M:%S'), '%H:%M:%S') AS horario,
+  fase_dia, uf, municipio, br,
+  TRY_CAST(replace(nullif(km, 'NA'), ',', '.') AS DECIMAL(10,3)) AS km,
+  TRY_CAST(replace(nullif(latitude, 'NA'), ',', '.') AS DOUBLE) AS latitude,
+  TRY_CAST(replace(nullif(longitude, 'NA'), ',', '.') AS DOUBLE) AS longitude,
+  round(TRY_CAST(replace(nullif(latitude, 'NA'), ',', '.') AS DOUBLE) * 100) / 100 + 0.0 AS lat_r,
+  round(TRY_CAST(replace(nullif(longitude, 'NA'), ',', '.') AS DOUBLE) * 100) / 100 + 0.0 AS lon_r,
+  causa_acidente, tipo_acidente, nullif(classificacao_acidente, 'NA') AS classificacao_acidente,
+  sentido_via, tipo_pista, tracado_via, uso_solo,
+  {counts},
+  condicao_metereologica, regional, delegacia, uop
+FROM raw_accidents)""".format(
+    order=", ".join(KEY_ORDER),
+    counts=", ".join(f"{_int_sql(f'nullif({c}, {chr(39)}NA{chr(39)})')} AS {c}" for c in COUNT_COLUMNS),
+)
+
+DEDUPLICATED_WEATHER_SQL = """deduplicated_weather AS (SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY latitude, longitude, "timestamp" ORDER BY {order}) AS rn
+  FROM weather_hourly) WHERE rn = 1)""".format(
+    cols=", ".join(f'"{c}"' for c in WEATHER_COLUMNS),
+    order=", ".join(f"({c} IS NULL OR {c} = '') ASC, {c} ASC" for c in HOURLY_VARIABLES),
+)
+
+STAGED_WEATHER_SQL = DEDUPLICATED_WEATHER_SQL + """,
+staged_weather AS (SELECT
+  round(CAST(latitude AS DOUBLE) * 100) / 100 + 0.0 AS lat_r,
+  round(CAST(longitude AS DOUBLE) * 100) / 100 + 0.0 AS lon_r,
+  strptime("timestamp", '%Y-%m-%dT%H:%M') AS timestamp_utc,
+  CAST(strptime("timestamp", '%Y-%m-%dT%H:%M') AS DATE) AS fecha,
+  CAST(hour(strptime("timestamp", '%Y-%m-%dT%H:%M')) AS INTEGER) AS hora,
+  {code} AS weather_code,
+  {label} AS weather_desc,
+  TRY_CAST(precipitation AS DOUBLE) AS precipitation,
+  TRY_CAST(temperature_2m AS DOUBLE) AS temperature_2m,
+  TRY_CAST(relative_humidity_2m AS DOUBLE) AS relative_humidity_2m,
+  TRY_CAST(dew_point_2m AS DOUBLE) AS dew_point_2m,
+  {low} AS cloud_cover_low,
+  TRY_CAST(wind_speed_10m AS DOUBLE) AS wind_speed_10m,
+  TRY_CAST(wind_gusts_10m AS DOUBLE) AS wind_gusts_10m,
+  TRY_CAST(shortwave_radiation AS DOUBLE) AS shortwave_radiation,
+  {day} = 1 AS is_day
+FROM deduplicated_weather)""".format(
+    code=_int_sql("nullif(weather_code, '')"),
+    label=_wmo_case_sql(_int_sql("nullif(weather_code, '')")),
+    low=_int_sql("nullif(cloud_cover_low, '')"),
+    day=_int_sql("nullif(is_day, '')"),
+)
+
+ACCIDENT_WEATHER_JOIN_SQL = STAGED_ACCIDENTS_SQL + ",\n" + STAGED_WEATHER_SQL + """,
+accident_weather_join AS (SELECT a.* EXCLUDE (lat_r, lon_r),
+  w.precipitation AS clima_precipitation, w.weather_code AS clima_weather_code,
+  w.weather_desc AS clima_weather_desc, {measures},
+  w.lat_r IS NOT NULL AS clima_join_match
+FROM staged_accidents a LEFT JOIN staged_weather w
+  ON a.lat_r = w.lat_r AND a.lon_r = w.lon_r AND a.data_inversa = w.fecha
+ AND hour(strptime(a.horario, '%H:%M:%S')) = w.hora)""".format(
+    measures=", ".join(f"w.{m} AS clima_{m}" for m in WEATHER_MEASURES))
+
+MART_SQL = ACCIDENT_WEATHER_JOIN_SQL + """,
+mart AS (SELECT * EXCLUDE (regional, delegacia, uop) FROM accident_weather_join)"""
