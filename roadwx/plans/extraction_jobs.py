@@ -115,40 +115,46 @@ def append_weather(rows: DataFrame, path: str) -> None:
 class ExtractionStores:
     """Where one extraction keeps its state: weather rows, ledger lines and fetched answers."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
-        self.root = root or scratch_dir(spark, "extraction")
-        self.weather = f"{self.root}/clima_raw"
-        self.ledger = f"{self.root}/ledger"
-        self.answers = f"{self.root}/answers"
-        inputs.weather_rows(spark, folder).select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(self.weather)
-        ledger(spark, folder).write.mode("overwrite").parquet(self.ledger)
-
-
-def extraction_run(spark: SparkSession, folder: str, transport=None, stores: ExtractionStores | None = None,
-                   max_dates: int | None = None, run_id: int = 1) -> DataFrame:
-    """One resumable extraction run; returns the ledger entries it settled.
+    def __init__(self, root: str):
+        self.root = root
+        self.weather = f"{root}/clima_raw"
+        self.ledger = f"{root}/ledger"
+        self.answers = f"{root}/answers"
+
+    @classmethod
+    def seeded(cls, spark: SparkSession, folder: str, root: str | None = None) -> "ExtractionStores":
+        """Stores starting from the folder's stored weather rows and ledger lines."""
+        stores = cls(root or scratch_dir(spark, "extraction"))
+        inputs.weather_rows(spark, folder).select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(stores.weather)
+        ledger(spark, folder).write.mode("overwrite").parquet(stores.ledger)
+        return stores
+
+
+def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport=None,
+                    recorded: DataFrame | None = None, max_dates: int | None = None,
+                    run_id: int = 1) -> DataFrame:
+    """One resumable extraction run over raw accidents; returns the ledger entries it settled.
 
     Fetches every pending (date, place) in batches, stores the answers,
     appends the flattened rows to the weather store and only then appends
-    the settled dates to the ledger. ``max_dates`` stops the run after that
-    many pending dates, as an interrupted run would; a later run resumes with
-    the rest. Failed dates are settled too and are never fetched again.
+    the settled dates to the ledger. Without a transport, requests are
+    answered from ``recorded`` answers. ``max_dates`` stops the run after
+    that many pending dates, as an interrupted run would; a later run
+    resumes with the rest. Failed dates are settled too and never refetched.
     """
-    stores = stores or ExtractionStores(spark, folder)
     book = spark.read.parquet(stores.ledger)
-    pending = E.pending_keys(lookup_keys(spark, folder), book)
+    pending = E.pending_keys(E.lookup_keys(raw_accidents), book)
     if max_dates is not None:
         chosen = pending.select("fecha").distinct().orderBy("fecha").limit(max_dates)
         pending = pending.join(chosen, "fecha", "left_semi")
     reqs = E.build_requests(E.batch_keys(pending))
     if transport is None:
-        reqs = E.replay_requests(reqs, recorded_answers(spark, folder))
+        reqs = E.replay_requests(reqs, recorded)
         transport, sleep = E.replay_transport, _no_wait
     else:
         import time
         sleep = time.sleep
-    answers = E.fetch_batches(reqs.withColumn("run_id", F.lit(run_id)), transport,
-                              parallelism=_parallelism(spark), sleep=sleep)
+    answers = E.fetch_batches(reqs, transport, parallelism=_parallelism(spark), sleep=sleep)
     answers.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(stores.answers)
     stored = spark.read.parquet(stores.answers).where(F.col("run_id") == run_id).drop("run_id")
     outcomes = E.batch_outcomes(stored)
@@ -158,6 +164,15 @@ def extraction_run(spark: SparkSession, folder: str, transport=None, stores: Ext
     return entries
 
 
+def extraction_run(spark: SparkSession, folder: str, transport=None, stores: ExtractionStores | None = None,
+                   max_dates: int | None = None, run_id: int = 1) -> DataFrame:
+    """One resumable extraction run for the folder's accidents, answered from its recorded answers
+    unless a transport is given; returns the ledger entries it settled."""
+    stores = stores or ExtractionStores.seeded(spark, folder)
+    return extract_weather(spark, inputs.accidents(spark, folder), stores, transport,
+                           recorded_answers(spark, folder), max_dates, run_id)
+
+
 def extraction_until_settled(spark: SparkSession, folder: str, transport=None, dates_per_run: int = 7,
                              max_runs: int = 100) -> DataFrame:
     """Repeat extraction runs, each stopping after ``dates_per_run`` dates, until no date is pending.
@@ -165,7 +180,7 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
     Returns one row per run: dates it settled, how many of them failed,
     requests sent and dates still pending afterwards.
     """
-    stores = ExtractionStores(spark, folder)
+    stores = ExtractionStores.seeded(spark, folder)
     summaries = []
     for run_id in range(1, max_runs + 1):
         entries = extraction_run(spark, folder, transport, stores, max_dates=dates_per_run, run_id=run_id)

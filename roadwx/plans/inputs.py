@@ -30,3 +30,13 @@ def weather_rows(spark: SparkSession, folder: str) -> DataFrame:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
     return scan(spark, folder, name)
+
+
+def raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored raw accident table (already stripped), with its scan position for keying."""
+    from roadwx.operators.keys import row_position
+    from roadwx.plans.models import POSITION_COLUMNS
+    from roadwx.schemas import ACCIDENT_COLUMNS
+
+    stored = spark.read.parquet(path)
+    return stored.select(*ACCIDENT_COLUMNS, *[p.alias(n) for p, n in zip(row_position(stored), POSITION_COLUMNS)])
