@@ -92,10 +92,19 @@ def stage_accidents(raw: DataFrame) -> DataFrame:
     position = [c for c in POSITION_COLUMNS if c in raw.columns]
     keyed = surrogate_key(raw.select(*ACCIDENT_COLUMNS, *position), KEY_ORDER, "id_accidente",
                           position=position or None)
+    typed = stage_accidents_without_key(keyed, keep=("id_accidente",))
+    return typed.select(*STAGED_ACCIDENT_COLUMNS)
+
+
+def stage_accidents_without_key(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``stage_accidents`` without the surrogate key, row by row (usable on a stream).
+
+    ``keep`` names input columns carried through unchanged, first.
+    """
     latitude = comma_number("latitude", "double")
     longitude = comma_number("longitude", "double")
-    return keyed.select(
-        "id_accidente",
+    return raw.select(
+        *keep,
         F.col("id").alias("id_source_record"),
         strict_date("data_inversa").alias("data_inversa"),
         "dia_semana",
