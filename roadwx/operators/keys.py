@@ -76,16 +76,13 @@ def empty_last(c) -> list[Column]:
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep one whole row per ``keys``: the one whose ``order_by`` values are smallest.
 
-    Implemented as ``min(struct(order..., row...))`` per key, an aggregate that
-    Spark combines on the map side before the shuffle, so a key repeated many
-    times (a re-appended day) ships one candidate per map task, not every copy.
-    The survivor depends only on the values, never on arrival order.
-    Rows tied on every order value and every column are identical.
+    Written as ``row_number() == 1`` over a window partitioned by the keys,
+    which Spark plans with a WindowGroupLimit on both sides of the shuffle:
+    each map task already keeps a single row per key, so a key repeated many
+    times (a re-appended day) ships one candidate per task, not every copy.
+    The survivor depends only on the values, never on arrival order; rows
+    tied on every order value are interchangeable.
     """
-    others = [c for c in df.columns if c not in keys]
-    candidate = F.struct(
-        *[o.alias(f"__o{i}") for i, o in enumerate(order_by)],
-        *[F.col(c).alias(c) for c in others],
-    )
-    best = df.groupBy(*keys).agg(F.min(candidate).alias("__best"))
-    return best.select(*[F.col(c) if c in keys else F.col("__best")[c].alias(c) for c in df.columns])
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    ranked = df.withColumn("__rank", F.row_number().over(window))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")

@@ -51,12 +51,16 @@ def accident_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def accidents_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged accident with the weather of its grid cell and hour, or NULLs."""
-    return accident_weather_join(staged_accidents(spark, folder), staged_weather(spark, folder))
+    staged = staged_accidents(spark, folder)
+    return accident_weather_join(staged, stage_weather(inputs.weather_rows(spark, folder), events=staged))
 
 
-def mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart as a lazy plan over the folder's tables (nothing stored)."""
-    return build_mart(inputs.accidents(spark, folder), inputs.weather_rows(spark, folder))
+def mart(spark: SparkSession, folder: str, keyed: bool = True) -> DataFrame:
+    """The mart as a lazy plan over the folder's tables (nothing stored).
+
+    ``keyed=False`` skips the surrogate key (left NULL) for reports that never read it.
+    """
+    return build_mart(inputs.accidents(spark, folder), inputs.weather_rows(spark, folder), keyed=keyed)
 
 
 def stored_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def approx_places_per_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_quantiles_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of measured temperature and precipitation per noted condition."""
-    matched = accident_jobs.mart(spark, folder).where("clima_join_match")
+    matched = accident_jobs.mart(spark, folder, keyed=False).where("clima_join_match")
     temp = F.percentile_approx("clima_temperature_2m", [0.5, 0.9], QUANTILE_ACCURACY)
     precip = F.percentile_approx("clima_precipitation", [0.5, 0.9], QUANTILE_ACCURACY)
     grouped = matched.groupBy("condicao_metereologica").agg(

@@ -26,7 +26,8 @@ from roadwx.functions import split_multivalue
 
 
 def _rows(spark, folder, states=None, start=None, end=None) -> DataFrame:
-    return R.dashboard_rows(accident_jobs.mart(spark, folder), states, start, end)
+    """Mart rows for panels, which never read the surrogate key, so it is not computed."""
+    return R.dashboard_rows(accident_jobs.mart(spark, folder, keyed=False), states, start, end)
 
 
 def accident_count(spark: SparkSession, folder: str, states: Sequence[str] | None = None,

@@ -135,13 +135,30 @@ def weather_deduplicate(raw_weather: DataFrame) -> DataFrame:
     return keep_first(raw_weather.select(*WEATHER_COLUMNS), keys, order)
 
 
-def stage_weather(raw_weather: DataFrame) -> DataFrame:
+def stage_weather(raw_weather: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Deduplicate raw weather, then type it and add the join keys and a Spanish label.
 
     Coordinates and timestamp are strict (bad text fails the job); measures
     are lenient ('' or junk gives NULL). The timestamp is São Paulo wall time
     and is never shifted.
+
+    With ``events`` (columns lat_r, lon_r, data_inversa), only weather of a
+    grid cell and date some event has is kept, before deduplication. A dedup
+    group shares one raw place and time, hence one cell and date, so groups
+    are kept or dropped whole and the join result is unchanged, while the
+    weather that is shuffled shrinks to what the events can match. The key
+    set is a distinct (cell, date) list; AQE broadcasts it when its measured
+    size is small and shuffles it otherwise.
     """
+    if events is not None:
+        wanted = events.select("lat_r", "lon_r", F.col("data_inversa").alias("__fecha")).distinct()
+        cells = raw_weather.select(
+            "*",
+            grid_key(to_double("latitude", strict=True)).alias("lat_r"),
+            grid_key(to_double("longitude", strict=True)).alias("lon_r"),
+            F.to_date(strict_local_timestamp("timestamp")).alias("__fecha"),
+        )
+        raw_weather = cells.join(wanted, ["lat_r", "lon_r", "__fecha"], "left_semi").select(*WEATHER_COLUMNS)
     deduped = weather_deduplicate(raw_weather)
     ts = strict_local_timestamp("timestamp")
     code = safe_int("weather_code")
@@ -187,11 +204,17 @@ def accident_mart(joined: DataFrame) -> DataFrame:
     return joined.select(*MART_COLUMNS)
 
 
-def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
-    """Raw accidents (already stripped) and raw weather rows to the mart, as one lazy plan."""
-    return accident_mart(
-        accident_weather_join(stage_accidents(accident_records_raw), stage_weather(weather_raw))
-    )
+def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame, keyed: bool = True) -> DataFrame:
+    """Raw accidents (already stripped) and raw weather rows to the mart, as one lazy plan.
+
+    ``keyed=False`` leaves ``id_accidente`` NULL and skips numbering, for
+    reports that never read the key: the rows are the same.
+    """
+    if keyed:
+        staged = stage_accidents(accident_records_raw)
+    else:
+        staged = stage_accidents_without_key(accident_records_raw, keep=(F.lit(None).cast("long").alias("id_accidente"),))
+    return accident_mart(accident_weather_join(staged, stage_weather(weather_raw, events=staged)))
 
 
 # Reference SQL (DuckDB dialect) stating what the models compute, over tables
