@@ -13,6 +13,7 @@ from roadwx.plans.models import (
     STAGED_ACCIDENTS_SQL,
     STAGED_WEATHER_SQL,
     accident_mart,
+    stage_accidents_without_key,
     accident_weather_join,
     build_mart,
     stage_accidents,
@@ -51,8 +52,9 @@ def accident_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def accidents_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged accident with the weather of its grid cell and hour, or NULLs."""
-    staged = staged_accidents(spark, folder)
-    return accident_weather_join(staged, stage_weather(inputs.weather_rows(spark, folder), events=staged))
+    raw = inputs.accidents(spark, folder)
+    events = stage_accidents_without_key(raw)
+    return accident_weather_join(stage_accidents(raw), stage_weather(inputs.weather_rows(spark, folder), events=events))
 
 
 def mart(spark: SparkSession, folder: str, keyed: bool = True) -> DataFrame:
