@@ -210,11 +210,12 @@ def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame, keyed: b
     ``keyed=False`` leaves ``id_accidente`` NULL and skips numbering, for
     reports that never read the key: the rows are the same.
     """
-    events = stage_accidents_without_key(accident_records_raw)
     if keyed:
         staged = stage_accidents(accident_records_raw)
+        events = stage_accidents_without_key(accident_records_raw)
     else:
         staged = stage_accidents_without_key(accident_records_raw, keep=(F.lit(None).cast("long").alias("id_accidente"),))
+        events = staged
     return accident_mart(accident_weather_join(staged, stage_weather(weather_raw, events=events)))
 
 
