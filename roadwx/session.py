@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options every job needs regardless of who built the session: strict casts fail
 # loudly (ANSI), wall-clock timestamps are never shifted (UTC session zone) and
@@ -46,48 +47,58 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roadw
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when none is set.
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder named by ``spark.checkpoint.dir`` is shared storage
-    every executor can reach; a local fallback is only made for development runs.
+    Every executor must reach it, so only a session on a single machine may go
+    without the setting: it then gets a private temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="roadwx-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder (and its parents) on whatever file system its path names."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint location for one job's files."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/roadwx-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return make_folder(spark, f"{base}/roadwx-work/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to shared scratch storage and return it reread.
+
+    Later steps then neither recompute it nor depend on the executors that made it.
+    """
+    path = scratch_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per session).
 
-    Python code that runs on executors (the fetch step) refers to this
-    package's functions. Clusters that install the package everywhere need
-    nothing; otherwise a zip of it is added with ``addPyFile``, which Spark
-    distributes to every executor.
+    ``addPyFile`` sends a zip of the package from the driver to every executor.
     """
-    import shutil
-
     import roadwx
 
     sc = spark.sparkContext
-    if sc.getConf().get("spark.roadwx.shipped", None) == "true" or getattr(sc, "_roadwx_shipped", False):
+    if getattr(sc, "_roadwx_shipped", False):
         return
-    base = ensure_checkpoint_dir(spark)
-    local_base = base.replace("file:", "", 1) if ("://" not in base or base.startswith("file:")) else tempfile.mkdtemp()
-    folder = os.path.join(local_base, "roadwx-work", f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(folder, exist_ok=True)
     package_root = os.path.dirname(os.path.dirname(os.path.abspath(roadwx.__file__)))
-    archive = shutil.make_archive(os.path.join(folder, "roadwx"), "zip", package_root, "roadwx")
-    sc.addPyFile(archive)
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadwx-code-"), "roadwx")
+    sc.addPyFile(shutil.make_archive(archive, "zip", package_root, "roadwx"))
     sc._roadwx_shipped = True
