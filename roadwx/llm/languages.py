@@ -113,6 +113,15 @@ def identify_languages(
     return found.withColumnRenamed("doc_id", id_col)
 
 
+def main_language(text: Column, languages: list[str], probabilities: np.ndarray) -> Column:
+    """The language with the largest share of a text, ``und`` for none, as a column expression."""
+    def answer(texts: pa.Array) -> pa.Array:
+        found = (identify(text or "", probabilities)[0] for text in texts.to_pylist())
+        return pa.array([languages[own[0]] if own else UNDETERMINED for own in found], pa.string())
+
+    return F.arrow_udf(answer, "string")(text)
+
+
 def held_out(id_col: Column) -> Column:
     return ~training_rows(id_col, FOLDS, HELD_OUT)
 

@@ -33,12 +33,17 @@ def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
 
 def by_batch(
-    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+    rows: int = ROWS_PER_BATCH,
 ) -> DataFrame:
-    """``mapInArrow`` with batches small enough for very long texts."""
+    """``mapInArrow`` with batches small enough for very long texts.
+
+    The batch size is a session setting that holds when a job starts, so a plan that mixes
+    long and short rows keeps the small default.
+    """
     spark = df.sparkSession
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df.mapInArrow(step, schema)
 
 
