@@ -119,8 +119,9 @@ def fetch_batches(requests: DataFrame, transport: Transport, retries: int = MAX_
 
     ``transport(request, attempt)`` returns ``(http_status, body)``. Only a
     rate-limit answer (429) is retried, at most ``retries`` times, ``wait``
-    seconds apart; any other answer ends the batch at once, so one failing
-    batch never affects another. After each batch the task pauses ``pause``
+    seconds apart; any other answer ends the batch at once. When the transport
+    raises (a timeout, a broken connection), the batch fails with a NULL status
+    and the error as its body. So one failing batch never affects another. After each batch the task pauses ``pause``
     seconds. ``parallelism`` tasks call the service concurrently, so the
     request rate is ``parallelism`` times that of a single caller: choose it
     for the service's limit. The result is lazy; store it before use
@@ -137,7 +138,10 @@ def fetch_batches(requests: DataFrame, transport: Transport, retries: int = MAX_
                 attempt = 0
                 while True:
                     attempt += 1
-                    status, body = transport(request, attempt)
+                    try:
+                        status, body = transport(request, attempt)
+                    except Exception as error:
+                        status, body = None, repr(error)
                     out.append((request["fecha"], int(request["batch_no"]), attempt,
                                 None if status is None else int(status), body))
                     if status == RATE_LIMITED and attempt <= retries:
@@ -221,7 +225,7 @@ def final_answers(answers: DataFrame) -> DataFrame:
 def batch_outcomes(answers: DataFrame, variables: Sequence[str] = HOURLY_VARIABLES) -> DataFrame:
     """One row per batch: attempts, last status, ``ok`` and the parsed places."""
     last = final_answers(answers).withColumn("places", parse_payload("body", variables))
-    return last.withColumn("ok", payload_ok(F.col("http_status"), F.col("places")))
+    return last.withColumn("ok", F.coalesce(payload_ok(F.col("http_status"), F.col("places")), F.lit(False)))
 
 
 def flatten_hourly(outcomes: DataFrame, variables: Sequence[str] = HOURLY_VARIABLES) -> DataFrame:

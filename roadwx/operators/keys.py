@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwx.functions._util import as_col
+from roadwx.session import stored
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -27,9 +28,9 @@ def surrogate_key(df: DataFrame, order_by: Sequence, name: str = "row_key",
     index of the scan, see ``row_position``); it is the last tie-break, which
     keeps many identical copies of one record from landing in one partition.
     Without it the tie-break is a hash of all columns. Rows equal in every
-    sort column are numbered in an unspecified order. Everything is
-    deterministic, so the range shuffle is planned once and reused by the
-    partition-size branch.
+    sort column are numbered in an unspecified order. The indexed rows are
+    stored once on shared storage; sizes, offsets and the result all come from
+    these stored rows, so they always agree.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,13 +40,13 @@ def surrogate_key(df: DataFrame, order_by: Sequence, name: str = "row_key",
         tiebreak = [F.xxhash64(*[F.col(c) for c in df.columns])]
     positioned = df.select("*", *[t.alias(f"__pos{i}") for i, t in enumerate(tiebreak)])
     order = [as_col(c) for c in order_by] + [F.col(f"__pos{i}") for i in range(len(tiebreak))]
-    indexed = (
+    indexed = stored(
         positioned.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col("__mid"), _INDEX_BITS))
         .withColumn("__idx", F.col("__mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
-    )
+        .drop("__mid", *[f"__pos{i}" for i in range(len(tiebreak))]), "numbered-rows")
     sizes = indexed.groupBy("__part").agg((F.max("__idx") + 1).alias("__n"))
     offsets = sizes.select(
         "__part",
@@ -55,8 +56,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence, name: str = "row_key",
     numbered = indexed.join(F.broadcast(offsets), "__part").withColumn(
         name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__idx") + 1).cast("long")
     )
-    return numbered.drop(*[f"__pos{i}" for i in range(len(tiebreak))],
-                         "__mid", "__part", "__idx", "__offset")
+    return numbered.drop("__part", "__idx", "__offset")
 
 
 def row_position(scan: DataFrame) -> list:

@@ -10,6 +10,9 @@ is unchanged.
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +135,7 @@ class ExtractionStores:
 
 def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport=None,
                     recorded: DataFrame | None = None, max_dates: int | None = None,
-                    run_id: int = 1) -> DataFrame:
+                    run_id: int | None = None, callers: int = 1) -> DataFrame:
     """One resumable extraction run over raw accidents; returns the ledger entries it settled.
 
     Fetches every pending (date, place) in batches, stores the answers,
@@ -141,7 +144,10 @@ def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: Extra
     answered from ``recorded`` answers. ``max_dates`` stops the run after
     that many pending dates, as an interrupted run would; a later run
     resumes with the rest. Failed dates are settled too and never refetched.
+    Each run reads back only the answers it stored itself, under ``run_id`` or
+    a fresh number. ``callers`` tasks call a live service at the same time.
     """
+    run_id = uuid.uuid4().int >> 65 if run_id is None else run_id
     book = spark.read.parquet(stores.ledger)
     pending = E.pending_keys(E.lookup_keys(raw_accidents), book)
     if max_dates is not None:
@@ -150,12 +156,12 @@ def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: Extra
     reqs = E.build_requests(E.batch_keys(pending))
     if transport is None:
         reqs = E.replay_requests(reqs, recorded)
-        transport, sleep = E.replay_transport, _no_wait
+        transport, sleep, callers = E.replay_transport, _no_wait, _parallelism(spark)
     else:
         import time
         sleep = time.sleep
-    answers = E.fetch_batches(reqs, transport, parallelism=_parallelism(spark), sleep=sleep)
-    answers.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(stores.answers)
+    answers = E.fetch_batches(reqs, transport, parallelism=callers, sleep=sleep)
+    answers.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(stores.answers)
     stored = spark.read.parquet(stores.answers).where(F.col("run_id") == run_id).drop("run_id")
     outcomes = E.batch_outcomes(stored)
     append_weather(E.flatten_hourly(outcomes), stores.weather)
@@ -165,7 +171,7 @@ def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: Extra
 
 
 def extraction_run(spark: SparkSession, folder: str, transport=None, stores: ExtractionStores | None = None,
-                   max_dates: int | None = None, run_id: int = 1) -> DataFrame:
+                   max_dates: int | None = None, run_id: int | None = None) -> DataFrame:
     """One resumable extraction run for the folder's accidents, answered from its recorded answers
     unless a transport is given; returns the ledger entries it settled."""
     stores = stores or ExtractionStores.seeded(spark, folder)
@@ -173,8 +179,7 @@ def extraction_run(spark: SparkSession, folder: str, transport=None, stores: Ext
                            recorded_answers(spark, folder), max_dates, run_id)
 
 
-def extraction_until_settled(spark: SparkSession, folder: str, transport=None, dates_per_run: int = 7,
-                             max_runs: int = 100) -> DataFrame:
+def extraction_until_settled(spark: SparkSession, folder: str, transport=None, dates_per_run: int = 7) -> DataFrame:
     """Repeat extraction runs, each stopping after ``dates_per_run`` dates, until no date is pending.
 
     Returns one row per run: dates it settled, how many of them failed,
@@ -182,7 +187,7 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
     """
     stores = ExtractionStores.seeded(spark, folder)
     summaries = []
-    for run_id in range(1, max_runs + 1):
+    for run_id in itertools.count(1):
         entries = extraction_run(spark, folder, transport, stores, max_dates=dates_per_run, run_id=run_id)
         summary = entries.agg(F.count(F.lit(1)).alias("dates_settled"),
                               F.count_if(F.col("status") == "failed").alias("dates_failed")).first()
@@ -190,8 +195,10 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
         book = spark.read.parquet(stores.ledger)
         remaining = E.pending_keys(lookup_keys(spark, folder), book).select("fecha").distinct().count()
         summaries.append((run_id, summary["dates_settled"], summary["dates_failed"], sent, remaining))
-        if remaining == 0 or summary["dates_settled"] == 0:
+        if remaining == 0:
             break
+        if summary["dates_settled"] == 0:
+            raise RuntimeError(f"{remaining} dates are pending, but a run settled none of them")
     return spark.createDataFrame(
         summaries, "run_no int, dates_settled bigint, dates_failed bigint, requests_sent bigint, pending_after bigint")
 

@@ -100,3 +100,30 @@ def test_rerun_after_settling_sends_no_request(spark, sf_tiny):
     assert first and not second
     sent = spark.read.parquet(stores.answers).where(F.col("run_id") == 2).count()
     assert sent == 0
+
+
+def test_a_timeout_fails_its_own_batch_only(spark):
+    # Made-up requests; the second one's connection breaks.
+    requests = spark.createDataFrame([("2026-01-01", i, "1.0", "2.0") for i in range(3)],
+                                     "fecha string, batch_no int, latitude string, longitude string")
+
+    def transport(request, attempt):
+        if request["batch_no"] == 1:
+            raise TimeoutError("no answer")
+        return 200, '{"latitude": 1.0, "longitude": 2.0, "hourly": {"time": []}}'
+
+    answers = E.fetch_batches(requests, transport, wait=0, pause=0)
+    outcomes = {r.batch_no: (r.http_status, r.ok) for r in E.batch_outcomes(answers).collect()}
+    assert outcomes == {0: (200, True), 1: (None, False), 2: (200, True)}
+
+
+def test_repeated_runs_settle_every_date_and_a_rerun_adds_nothing(spark, sf_tiny):
+    from roadwx.plans import extraction_jobs as jobs
+
+    runs = jobs.extraction_until_settled(spark, sf_tiny, dates_per_run=40).orderBy("run_no").collect()
+    assert runs[-1].pending_after == 0 and all(run.dates_settled for run in runs)
+    stores = jobs.ExtractionStores.seeded(spark, sf_tiny)
+    jobs.extraction_run(spark, sf_tiny, stores=stores)
+    before = [spark.read.parquet(path).count() for path in (stores.weather, stores.ledger)]
+    jobs.extraction_run(spark, sf_tiny, stores=stores)
+    assert [spark.read.parquet(path).count() for path in (stores.weather, stores.ledger)] == before

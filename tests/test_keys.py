@@ -38,3 +38,15 @@ def test_keep_first_ignores_duplicates(spark):
     doubled = df.unionByName(df).unionByName(df)
     got = keep_first(doubled, ["k"], [F.col("a")]).collect()
     assert [(r.k, r.a) for r in got] == [("p", "1")]
+
+
+def test_keys_stay_unique_with_other_columns_and_without_shuffle_reuse(spark):
+    df = spark.range(40_000).selectExpr("cast(id % 7 AS string) AS a", "uuid() AS other", "id AS place")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            keyed = surrogate_key(df, ["a"], "k", partitions=8)
+            assert keyed.agg(F.count_distinct("k"), F.min("k"), F.max("k")).first()[:] == (40_000, 1, 40_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

@@ -56,3 +56,15 @@ def test_clean_csv_round_trip(spark, tmp_dir):
     path = os.path.join(tmp_dir, "out")
     csv_files.write_clean_csv(df, path)
     assert csv_files.read_clean_csv(spark, path, df.columns).collect() == df.collect()
+
+
+def test_header_only_file_and_record_limit(spark, tmp_dir):
+    _write_latin1(os.path.join(tmp_dir, "empty.csv"), [])
+    _write_latin1(os.path.join(tmp_dir, "full.csv"), [_record(id=str(i)) for i in range(9)])
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        report = csv_files.transcode_csv(spark, tmp_dir, tmp_dir, os.path.join(tmp_dir, "parts")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert {r.file_name: r.rows_written for r in report} == {"empty_utf8.csv": 1, "full_utf8.csv": 10}
+    assert csv_files.read_csv_dir(spark, tmp_dir, converted=True).count() == 9
