@@ -7,7 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwx.llm.components import component_roots
@@ -135,26 +135,15 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(F.arrow_udf(exact_test, "boolean")("set_a", "set_b")).select("a", "b")
 
 
-def across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs whose ends aren't connected yet."""
-    def root_of(end: str) -> DataFrame:
-        return roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-
-    def root(end: str) -> Column:
-        return F.coalesce(f"root_{end}", end)
-
-    return pairs.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").where(root("a") != root("b")).select("a", "b")
-
-
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
     Letters A-Z compare without case. Texts with equal sets are one from the start. Every other set
-    offers blocks of its parity sketch in its size band. Documents that share a block are
-    compared with the first and last of them, not with each other, which finds most links of a
-    large group in linear work. Those left unconnected are then matched on two neighbouring blocks
-    at once. Pairs whose sketches differ too much are dropped, and all others are verified on
-    the full sets.
+    offers blocks of its parity sketch in its size band. A document is first compared with the one
+    it shares most blocks with, of those that come first in a block. Then, block by block, documents
+    outside the first component are compared with a member of it. So large groups connect in linear
+    work. Those still apart are matched on two neighbouring blocks at once. Pairs whose sketches
+    differ too much are dropped, and all others are verified on the full sets.
 
     One row per input row: ``id_col``, ``n_shingles``, ``component_id``, the smallest id reachable by
     links, the document itself included. Null and empty texts have no shingles and no links.
@@ -176,19 +165,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pairs.join(a, "a").join(b, "b").where(test("size_a", "size_b", "sketch_a", "sketch_b")).select("a", "b")
 
     ends = blocks.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = stored(blocks.join(ends, "key").select("doc_id", "low", "high").distinct(), "block-mates")
-    stars = met.select(F.explode(F.array(
-        F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
-        F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b")))).alias("pair")).select("pair.*").where("a < b").distinct()
-    stars = stored(plausible(stars), "candidate-pairs")
-    contested = met.select("doc_id").distinct()
+    shared = stored(blocks.join(ends.select("key", "low"), "key"), "shared-blocks")
+    contested = shared.select("doc_id").distinct()
     sets = stored(
         by_batch(rows.join(contested, "doc_id", "left_semi"), set_batches, "doc_id long, shingles binary")
         .dropDuplicates(["doc_id"]), "shingle-sets")
 
-    links = stored(linked_pairs(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets), "linked")
+    mates = shared.where("low < doc_id").groupBy("doc_id", "low").agg(F.count(F.lit(1)).alias("blocks"))
+    closest = mates.groupBy("doc_id").agg(F.max_by("low", "blocks").alias("low"))
+    links = stored(linked_pairs(plausible(closest.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))), sets), "linked")
     roots = component_roots(links, "a", "b")
-    more = stored(linked_pairs(across(stars, roots), sets), "linked")
+
+    owned = stored(
+        shared.join(roots, F.col("doc_id") == F.col("node"), "left")
+        .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")), "rooted-blocks")
+    centres = owned.groupBy("key").agg(F.min(F.struct("root", "doc_id")).alias("centre")).select(
+        F.col("key").alias("centre_key"), F.col("centre.root").alias("centre_root"), F.col("centre.doc_id").alias("a"))
+    apart = owned.join(centres, F.expr("key = centre_key AND root != centre_root"))
+    more = stored(linked_pairs(plausible(apart.select("a", F.col("doc_id").alias("b")).distinct()), sets), "linked")
     links = links.unionByName(more)
     roots = component_roots(links, "a", "b")
 
