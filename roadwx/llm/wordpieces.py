@@ -24,7 +24,7 @@ from roadwx.llm.texts import by_batch, documents, text_rows
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words a worker remembers before it starts afresh; bounds memory, not the result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -43,6 +43,15 @@ def normal_words(text: str) -> list[str]:
     return WHITE_SPACE.split(text) if SEPARATOR_CONTROLS.search(text) else text.split()
 
 
+def pieces_of(word: str) -> list[str]:
+    """Runs of letters, single digits, contractions and runs of other characters, in order."""
+    if word.isalpha():
+        return [word]
+    if word[-1] in ".,;:!?" and word[:-1].isalpha():
+        return [word[:-1], word[-1]]
+    return PIECE.findall(word)
+
+
 class WordEncoder:
     """Turns texts into ids, held as little-endian 32-bit bytes, through an encoder of single pieces."""
 
@@ -60,7 +69,7 @@ class WordEncoder:
         return [word for part in parts for word in ([part] if part in self.special else normal_words(part))]
 
     def learn(self, words: set[str]) -> None:
-        split = {word: [word] if word.isalpha() else PIECE.findall(word) for word in words}
+        split = {word: pieces_of(word) for word in words}
         pieces = list({piece for own in split.values() for piece in own} - self.known.keys())
         self.known.update(zip(pieces, self.encode_pieces(pieces)))
         for word, own in split.items():
