@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwx.llm.components import component_roots
@@ -27,7 +29,7 @@ BLOCK_SHINGLES = 7
 BLOCKS = 60
 SKETCH_BITS = 1024
 
-SKETCHED = "doc_id long, n_shingles long, set_id binary, sketch binary, keys array<long>"
+SKETCHED = "doc_id long, n_shingles long, set_id binary, sketch array<long>, keys array<long>"
 
 
 def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
@@ -48,8 +50,8 @@ def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """One bit per cell: whether an odd number of shingles fall in it, so each differing shingle flips at most one."""
-    return np.packbits((np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1)
-                       .astype(np.uint8))
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def band_limit(band: int) -> int:
@@ -100,7 +102,7 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(
             [batch.column(0), pa.array([len(own) for own in sets], pa.int64()),
              pa.array([blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
-             pa.array([parity_sketch(own).tobytes() for own in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+             pa.array([parity_sketch(own) for own in sets], pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_id", "sketch", "keys"])
 
 
@@ -110,12 +112,17 @@ def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def sketch_test(sizes_a: pa.Array, sizes_b: pa.Array, sketches_a: pa.Array, sketches_b: pa.Array) -> pa.Array:
-    """Whether the sketches leave room for a link: their distance never exceeds the number of differing shingles."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (sketches_a, sketches_b))
-    low, high = np.minimum(sizes_a, sizes_b), np.maximum(sizes_a, sizes_b)
-    distance = np.bitwise_count(a ^ b).sum(axis=1)
-    return pa.array((100 * low >= SIMILARITY * high) & ((100 + SIMILARITY) * distance <= (100 - SIMILARITY) * (low + high)))
+def may_link(a: str, b: str) -> Column:
+    """Whether the sizes and sketches of two rows leave room for a link.
+
+    Sketches never differ in more bits than their sets in shingles. As a plain expression this is
+    part of the join that pairs the rows, so pairs that fail are never written or shuffled.
+    """
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    words = range(SKETCH_BITS // 64)
+    distance = reduce(add, [F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in words])
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (
+        (100 + SIMILARITY) * distance <= (100 - SIMILARITY) * (sizes[0] + sizes[1]))
 
 
 def exact_test(sets_a: pa.Array, sets_b: pa.Array) -> pa.Array:
@@ -159,10 +166,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     blocks = heads.select(F.explode("keys").alias("key"), "doc_id")
 
     def plausible(pairs: DataFrame) -> DataFrame:
-        a = narrow.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("sketch").alias("sketch_a"))
-        b = narrow.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("sketch").alias("sketch_b"))
-        test = F.arrow_udf(sketch_test, "boolean")
-        return pairs.join(a, "a").join(b, "b").where(test("size_a", "size_b", "sketch_a", "sketch_b")).select("a", "b")
+        one, other = narrow.alias("one"), narrow.alias("other")
+        known = pairs.join(one, F.col("a") == F.col("one.doc_id"))
+        return known.join(other, (F.col("b") == F.col("other.doc_id")) & may_link("one", "other")).select("a", "b")
 
     ends = blocks.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = stored(blocks.join(ends.select("key", "low"), "key"), "shared-blocks")
@@ -193,11 +199,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("doc_id", F.coalesce("root", "doc_id").alias("root"), F.explode(pairs_of_blocks).alias("key"))
     )
     split = doubled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    doubled = stored(doubled.join(split, "key", "left_semi"), "unconnected-mates")
+    doubled = stored(doubled.join(split, "key", "left_semi").join(narrow, "doc_id"), "unconnected-mates")
     one, other = doubled.alias("one"), doubled.alias("other")
-    rest = one.join(other, F.expr("one.key = other.key AND one.doc_id < other.doc_id AND one.root != other.root"))
+    rest = one.join(other, F.expr("one.key = other.key AND one.doc_id < other.doc_id AND one.root != other.root") & may_link("one", "other"))
     rest = rest.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
-    found = stored(linked_pairs(plausible(rest), sets), "linked")
+    found = stored(linked_pairs(rest, sets), "linked")
     if not found.isEmpty():
         roots = component_roots(links.unionByName(found), "a", "b")
 
