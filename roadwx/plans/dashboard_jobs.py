@@ -1,7 +1,8 @@
 """Dashboard panels and spot checks over the mart of a table folder.
 
 Every panel takes the optional filters of the dashboard: a list of states
-and an inclusive date range. Without them all mart rows count.
+and an inclusive date range. Without them all mart rows count. Pass ``mart``
+to read a stored mart; otherwise each panel builds the mart from the tables.
 """
 
 from __future__ import annotations
@@ -19,87 +20,104 @@ from roadwx.plans.models import (
     MART_SQL,
     RAW_ACCIDENTS_SQL,
     STAGED_ACCIDENTS_SQL,
-    stage_accidents,
+    stage_accidents_without_key,
 )
 from roadwx.plans import inputs
 from roadwx.functions import split_multivalue
 
 
-def _rows(spark, folder, states=None, start=None, end=None) -> DataFrame:
-    """Mart rows for panels, which never read the surrogate key, so it is not computed."""
-    return R.dashboard_rows(accident_jobs.mart(spark, folder, keyed=False), states, start, end)
+def _rows(spark, folder, states, start, end, mart, by: str = "") -> DataFrame:
+    """Rows of the given mart, or of one built on the spot without the key, which no panel reads.
+
+    The mart has one row per accident, so weather is joined only where the panel groups ``by`` it.
+    """
+    if mart is None and by.startswith("clima_"):
+        mart = accident_jobs.mart(spark, folder, keyed=False)
+    elif mart is None:
+        mart = stage_accidents_without_key(inputs.accidents(spark, folder))
+    return R.dashboard_rows(mart, states, start, end)
 
 
 def accident_count(spark: SparkSession, folder: str, states: Sequence[str] | None = None,
-                   start=None, end=None) -> DataFrame:
+                   start=None, end=None, mart: DataFrame | None = None) -> DataFrame:
     """Mart rows left after the optional filters: the load check and the dashboard total."""
-    return _rows(spark, folder, states, start, end).agg(F.count(F.lit(1)).alias("accidents"))
+    return _rows(spark, folder, states, start, end, mart).agg(F.count(F.lit(1)).alias("accidents"))
 
 
-def top_causes(spark: SparkSession, folder: str, k: int = 5, states=None, start=None, end=None) -> DataFrame:
+def top_causes(spark: SparkSession, folder: str, k: int = 5, states=None, start=None, end=None,
+               mart: DataFrame | None = None) -> DataFrame:
     """The k most frequent causes with their share of all accidents and of the top k."""
-    return R.top_causes(_rows(spark, folder, states, start, end), k)
+    return R.top_causes(_rows(spark, folder, states, start, end, mart), k)
 
 
-def accidents_by_weekday(spark: SparkSession, folder: str, states=None, start=None, end=None) -> DataFrame:
+def accidents_by_weekday(spark: SparkSession, folder: str, states=None, start=None, end=None,
+                         mart: DataFrame | None = None) -> DataFrame:
     """Accidents per weekday name (a capitalised spelling is its own group)."""
-    return R.accidents_by_weekday(_rows(spark, folder, states, start, end))
+    return R.accidents_by_weekday(_rows(spark, folder, states, start, end, mart))
 
 
-def accidents_deaths_by_weekday(spark: SparkSession, folder: str, states=None, start=None, end=None) -> DataFrame:
+def accidents_deaths_by_weekday(spark: SparkSession, folder: str, states=None, start=None, end=None,
+                                mart: DataFrame | None = None) -> DataFrame:
     """Accidents and deaths per weekday name."""
-    return R.accidents_deaths_by_weekday(_rows(spark, folder, states, start, end))
+    return R.accidents_deaths_by_weekday(_rows(spark, folder, states, start, end, mart))
 
 
-def accidents_by_condition(spark: SparkSession, folder: str, states=None, start=None, end=None) -> DataFrame:
+def accidents_by_condition(spark: SparkSession, folder: str, states=None, start=None, end=None,
+                           mart: DataFrame | None = None) -> DataFrame:
     """Accidents and share per weather condition noted by the officer."""
-    return R.count_share(_rows(spark, folder, states, start, end), ["condicao_metereologica"])
+    return R.count_share(_rows(spark, folder, states, start, end, mart), ["condicao_metereologica"])
 
 
-def accidents_by_measured_weather(spark: SparkSession, folder: str, states=None, start=None, end=None) -> DataFrame:
+def accidents_by_measured_weather(spark: SparkSession, folder: str, states=None, start=None, end=None,
+                                  mart: DataFrame | None = None) -> DataFrame:
     """Accidents and share per measured weather label; NULL groups accidents without weather."""
-    return R.count_share(_rows(spark, folder, states, start, end), ["clima_weather_desc"])
+    return R.count_share(_rows(spark, folder, states, start, end, mart, "clima_weather_desc"), ["clima_weather_desc"])
 
 
 def casualties_by_condition(spark: SparkSession, folder: str, by: str = "condicao_metereologica",
-                            states=None, start=None, end=None) -> DataFrame:
+                            states=None, start=None, end=None,
+                            mart: DataFrame | None = None) -> DataFrame:
     """Deaths, light and serious injuries per condition."""
-    return R.casualties_by_condition(_rows(spark, folder, states, start, end), by)
+    return R.casualties_by_condition(_rows(spark, folder, states, start, end, mart, by), by)
 
 
 def severity_rates(spark: SparkSession, folder: str, by: str = "dia_semana",
-                   states=None, start=None, end=None) -> DataFrame:
+                   states=None, start=None, end=None,
+                   mart: DataFrame | None = None) -> DataFrame:
     """Deaths and people affected per accident, by weekday or weather condition."""
-    return R.severity_rates(_rows(spark, folder, states, start, end), by)
+    return R.severity_rates(_rows(spark, folder, states, start, end, mart, by), by)
 
 
 def state_share_vs_national(spark: SparkSession, folder: str, state: str = "RJ",
-                            by: str = "condicao_metereologica", start=None, end=None) -> DataFrame:
+                            by: str = "condicao_metereologica", start=None, end=None,
+                            mart: DataFrame | None = None) -> DataFrame:
     """Each category's share within one state beside its national share."""
-    return R.share_vs_overall(_rows(spark, folder, None, start, end), state, by)
+    return R.share_vs_overall(_rows(spark, folder, None, start, end, mart, by), state, by)
 
 
 def previous_period_condition_share(spark: SparkSession, folder: str, states: Sequence[str] = ("RJ",),
-                                    n: int = 12, as_of=dt.date(2026, 7, 1)) -> DataFrame:
+                                    n: int = 12, as_of=dt.date(2026, 7, 1),
+                                    mart: DataFrame | None = None) -> DataFrame:
     """Condition shares for some states over the n whole months before ``as_of``'s month."""
     start, end = R.previous_months(as_of, n)
-    return R.count_share(_rows(spark, folder, states, start, end), ["condicao_metereologica"])
+    return R.count_share(_rows(spark, folder, states, start, end, mart), ["condicao_metereologica"])
 
 
-def reported_vs_measured_weather(spark: SparkSession, folder: str, states=None, start=None, end=None) -> DataFrame:
+def reported_vs_measured_weather(spark: SparkSession, folder: str, states=None, start=None, end=None,
+                                 mart: DataFrame | None = None) -> DataFrame:
     """Officer's weather note against the measured label, with the share of each note."""
-    return R.cross_tab(_rows(spark, folder, states, start, end), "condicao_metereologica", "clima_weather_desc")
+    return R.cross_tab(_rows(spark, folder, states, start, end, mart, "clima_weather_desc"), "condicao_metereologica", "clima_weather_desc")
 
 
-def mart_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def mart_preview(spark: SparkSession, folder: str, n: int = 5, mart: DataFrame | None = None) -> DataFrame:
     """The n mart rows with the smallest key."""
-    return R.preview(accident_jobs.mart(spark, folder), n, ["id_accidente"]).select(
+    return R.preview(accident_jobs.mart(spark, folder) if mart is None else mart, n, ["id_accidente"]).select(
         "id_accidente", "data_inversa", "uf", "municipio", "condicao_metereologica", "clima_weather_desc")
 
 
 def accident_hotspot_cells(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k grid cells with most located accidents, with deaths and share of located accidents."""
-    staged = stage_accidents(inputs.accidents(spark, folder))
+    staged = stage_accidents_without_key(inputs.accidents(spark, folder))
     located = staged.where(F.col("lat_r").isNotNull() & F.col("lon_r").isNotNull())
     cells = located.groupBy("lat_r", "lon_r").agg(
         F.count(F.lit(1)).alias("accidents"), R.null_as_zero_sum("mortos").alias("mortos_total"))
@@ -111,8 +129,7 @@ def accident_hotspot_cells(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 def weather_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: accidents, accidents with coordinates, accidents that found weather, match share."""
-    joined = accident_jobs.accidents_with_weather(spark, folder)
-    grouped = joined.groupBy("uf").agg(
+    grouped = accident_jobs.mart(spark, folder, keyed=False).groupBy("uf").agg(
         F.count(F.lit(1)).alias("accidents"),
         F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("with_coordinates"),
         F.count_if("clima_join_match").alias("matched"),
@@ -122,7 +139,7 @@ def weather_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_layout_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents and deaths per single road-layout feature of the multi-valued layout text."""
-    staged = stage_accidents(inputs.accidents(spark, folder))
+    staged = stage_accidents_without_key(inputs.accidents(spark, folder))
     features = staged.select(F.explode(split_multivalue("tracado_via")).alias("layout_feature"), "mortos")
     return features.groupBy("layout_feature").agg(
         F.count(F.lit(1)).alias("accidents"), R.null_as_zero_sum("mortos").alias("mortos_total"))

@@ -6,7 +6,9 @@ raw weather rows --dedup--> --type + label--> staged weather -------------------
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwx.functions import (
@@ -43,6 +45,9 @@ KEY_ORDER = ["id", "data_inversa", "horario"] + [
     c for c in ACCIDENT_COLUMNS if c not in ("id", "data_inversa", "horario")
 ]
 
+# A raw weather row's place and time, as written.
+WEATHER_KEYS = ["latitude", "longitude", "timestamp"]
+
 # Mart columns carried over from the staged weather row, prefixed with clima_.
 WEATHER_CARRY = ["precipitation", "weather_code", "weather_desc"] + WEATHER_MEASURES
 
@@ -123,6 +128,11 @@ def stage_accidents_without_key(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
+def text_order(columns: Sequence[str]) -> list[Column]:
+    """Ascending text order by several columns, each with '' after any other value."""
+    return [key for column in columns for key in empty_last(column)]
+
+
 def weather_deduplicate(raw_weather: DataFrame) -> DataFrame:
     """One whole raw weather row per raw (latitude, longitude, timestamp) text.
 
@@ -130,12 +140,10 @@ def weather_deduplicate(raw_weather: DataFrame) -> DataFrame:
     survivor has the smallest other ten columns compared as text in column
     order, with '' after any other value, so every run keeps the same row.
     """
-    keys = ["latitude", "longitude", "timestamp"]
-    order = [k for c in HOURLY_VARIABLES for k in empty_last(c)]
-    return keep_first(raw_weather.select(*WEATHER_COLUMNS), keys, order)
+    return keep_first(raw_weather.select(*WEATHER_COLUMNS), WEATHER_KEYS, text_order(HOURLY_VARIABLES))
 
 
-def stage_weather(raw_weather: DataFrame, events: DataFrame | None = None) -> DataFrame:
+def stage_weather(raw_weather: DataFrame, events: DataFrame | None = None, one_per_hour: bool = False) -> DataFrame:
     """Deduplicate raw weather, then type it and add the join keys and a Spanish label.
 
     Coordinates and timestamp are strict (bad text fails the job); measures
@@ -149,25 +157,30 @@ def stage_weather(raw_weather: DataFrame, events: DataFrame | None = None) -> Da
     weather that is shuffled shrinks to what the events can match. The key
     set is a distinct (cell, date) list; AQE broadcasts it when its measured
     size is small and shuffles it otherwise.
+
+    A place written in two ways gives two rows for the same cell and hour.
+    ``one_per_hour`` keeps only the first of them in text order. Its window
+    has the keys of the join to events, so the join needs no second shuffle.
     """
-    if events is not None:
-        wanted = events.select("lat_r", "lon_r", F.col("data_inversa").alias("__fecha")).distinct()
-        cells = raw_weather.select(
-            "*",
-            grid_key(to_double("latitude", strict=True)).alias("lat_r"),
-            grid_key(to_double("longitude", strict=True)).alias("lon_r"),
-            F.to_date(strict_local_timestamp("timestamp")).alias("__fecha"),
-        )
-        raw_weather = cells.join(wanted, ["lat_r", "lon_r", "__fecha"], "left_semi").select(*WEATHER_COLUMNS)
-    deduped = weather_deduplicate(raw_weather)
     ts = strict_local_timestamp("timestamp")
-    code = safe_int("weather_code")
-    return deduped.select(
+    typed = raw_weather.select(
+        *WEATHER_COLUMNS,
         grid_key(to_double("latitude", strict=True)).alias("lat_r"),
         grid_key(to_double("longitude", strict=True)).alias("lon_r"),
         ts.alias("timestamp_utc"),
         F.to_date(ts).alias("fecha"),
         F.hour(ts).alias("hora"),
+    )
+    if events is not None:
+        wanted = events.select("lat_r", "lon_r", F.col("data_inversa").alias("fecha")).distinct()
+        typed = typed.join(wanted, ["lat_r", "lon_r", "fecha"], "left_semi")
+    if one_per_hour:
+        deduped = keep_first(typed, ["lat_r", "lon_r", "fecha", "hora"], text_order(WEATHER_KEYS + HOURLY_VARIABLES))
+    else:
+        deduped = keep_first(typed, WEATHER_KEYS, text_order(HOURLY_VARIABLES))
+    code = safe_int("weather_code")
+    return deduped.select(
+        "lat_r", "lon_r", "timestamp_utc", "fecha", "hora",
         code.alias("weather_code"),
         wmo_label(code, WMO_LABELS, WMO_UNKNOWN).alias("weather_desc"),
         to_double("precipitation").alias("precipitation"),
@@ -208,7 +221,8 @@ def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame, keyed: b
     """Raw accidents (already stripped) and raw weather rows to the mart, as one lazy plan.
 
     ``keyed=False`` leaves ``id_accidente`` NULL and skips numbering, for
-    reports that never read the key: the rows are the same.
+    reports that never read the key: the rows are the same. Every accident
+    has exactly one row.
     """
     if keyed:
         staged = stage_accidents(accident_records_raw)
@@ -216,7 +230,7 @@ def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame, keyed: b
     else:
         staged = stage_accidents_without_key(accident_records_raw, keep=(F.lit(None).cast("long").alias("id_accidente"),))
         events = staged
-    return accident_mart(accident_weather_join(staged, stage_weather(weather_raw, events=events)))
+    return accident_mart(accident_weather_join(staged, stage_weather(weather_raw, events=events, one_per_hour=True)))
 
 
 # Reference SQL (DuckDB dialect) stating what the models compute, over tables
