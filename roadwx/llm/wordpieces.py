@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,11 +190,11 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids") -
     word with its end-of-word mark. Null and empty lists decode to the empty text.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = token_strings(tokenizer)
+        strings = pa.array(token_strings(tokenizer))
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
-            texts = [" ".join([strings[token] for token in ids or ()]) for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            lists = batch.column(batch.schema.get_field_index(ids_col))
+            texts = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, strings.take(lists.values)), " ")
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     schema = encoded.drop("decoded").schema.add("decoded", "string")
     return by_batch(encoded.drop("decoded"), decode, schema)
