@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,7 +48,7 @@ def library_encoder(path: str) -> WordEncoder:
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(piece.ids, np.uint32).tobytes() for piece in encoded]
+        return [array("I", piece.ids).tobytes() for piece in encoded]
 
     return WordEncoder(encode_pieces, special)
 

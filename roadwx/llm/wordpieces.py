@@ -7,12 +7,13 @@ distinct word is encoded once per worker and reused.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from roadwx.llm.texts import by_batch, documents, text_rows
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a worker remembers before it starts afresh; bounds memory, not the result.
+#: Words after which a worker sets its memory aside for a new one; bounds memory, not the result.
 REMEMBERED_WORDS = 600_000
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -54,13 +55,18 @@ def pieces_of(word: str) -> list[str]:
 
 
 class WordEncoder:
-    """Turns texts into ids, held as little-endian 32-bit bytes, through an encoder of single pieces."""
+    """Turns texts into ids through an encoder of single pieces.
+
+    Encodings are held as bytes of 32-bit ids. Words of the last REMEMBERED_WORDS are kept, and
+    older ones as long as they come up again.
+    """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], special: dict[str, int]):
         self.encode_pieces = encode_pieces
         self.special = {token: np.uint32(token_id).tobytes() for token, token_id in special.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {"": b"", **self.special}
+        self.older: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """Words of a text, with special tokens as words of their own."""
@@ -71,7 +77,7 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         split = {word: pieces_of(word) for word in words}
-        pieces = list({piece for own in split.values() for piece in own} - self.known.keys())
+        pieces = list({piece for own in split.values() for piece in own if piece not in self.known})
         self.known.update(zip(pieces, self.encode_pieces(pieces)))
         for word, own in split.items():
             if len(own) != 1 or own[0] != word:
@@ -80,11 +86,11 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        self.known.update(self.special)
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self.learn(new)
+            self.known, self.older = {"": b"", **self.special}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update([(word, self.older[word]) for word in again])
+        self.learn(new - again)
         return [b"".join([self.known[word] for word in words]) for words in split]
 
 
@@ -102,40 +108,40 @@ class PairMerger:
         letters = byte_letters()
         self.inner = [vocab[letter] for letter in letters]
         self.last = [vocab[letter + suffix] for letter in letters]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [vocab[a + b] for a, b in merges]
 
     def merge(self, piece: str) -> list[int]:
-        """Ids of a piece. The queue keeps outdated pairs; they are skipped when they come up."""
-        data = piece.encode()
+        """Ids of a piece. The queue keeps outdated pairs; they are skipped when they come up.
+
+        A queue entry is one number, the rank of a pair above the position of its left symbol.
+        """
+        ranks, data = self.ranks, piece.encode()
         ids = [self.inner[byte] for byte in data]
         ids[-1] = self.last[data[-1]]
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            found = self.merges.get((ids[left], ids[right]))
-            if found:
-                heapq.heappush(queue, (found[0], left, found[1], ids[left], ids[right]))
-
-        for at in range(end - 1):
-            offer(at, at + 1)
+        queue = [ranks[pair] << 32 | at for at, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
+        heapify(queue)
         while queue:
-            _, left, merged, a, b = heapq.heappop(queue)
+            entry = heappop(queue)
+            rank, left = entry >> 32, entry & 0xFFFFFFFF
             right = after[left]
-            if ids[left] != a or right >= end or ids[right] != b:
+            if right == end or ranks.get((ids[left], ids[right])) != rank:
                 continue
-            ids[left], ids[right] = merged, -1
-            after[left] = after[right]
-            if after[left] < end:
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            ids[left], ids[right] = self.merged[rank], -1
+            after[left] = right = after[right]
+            if right < end:
+                before[right] = left
+                if (pair := (ids[left], ids[right])) in ranks:
+                    heappush(queue, ranks[pair] << 32 | left)
+            left = before[left]
+            if left >= 0 and (pair := (ids[left], ids[after[left]])) in ranks:
+                heappush(queue, ranks[pair] << 32 | left)
         return [token for token in ids if token >= 0]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(self.merge(piece), np.uint32).tobytes() for piece in pieces]
+        return [array("I", self.merge(piece)).tobytes() for piece in pieces]
 
 
 @lru_cache(maxsize=1)
