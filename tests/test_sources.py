@@ -37,8 +37,10 @@ def test_transcode_strips_fields_and_keeps_quoted_delimiters(spark, tmp_dir):
     back = csv_files.read_csv_dir(spark, src, converted=True).orderBy("id").collect()
     assert back[0].condicao_metereologica == "Céu Claro" and back[0].tracado_via == "Aclive;Reta"
     assert back[1].municipio == 'x "q" y' and back[1].uop == "" and back[1].km == "NA"
-    # The line break stays inside its field; Spark's multi-line reader gives it as LF.
-    assert back[2].municipio == "line\nbreak"
+    assert back[2].municipio == "line\r\nbreak"
+    with open(os.path.join(src, "a_utf8.csv"), "rb") as f:
+        written = f.read()
+    assert b'"line\r\nbreak"' in written and written.count(b"\r") == 1
 
 
 def test_listing_is_not_recursive_and_empty_match_fails(spark, tmp_dir):
