@@ -43,14 +43,13 @@ def library_encoder(path: str) -> WordEncoder:
     model, special = read_vocabulary(path)
     tokenizer = Tokenizer(models.BPE(
         vocab=model["vocab"], merges=[tuple(pair) for pair in model["merges"]],
-        end_of_word_suffix=model["end_of_word_suffix"]))
+        end_of_word_suffix=model["end_of_word_suffix"], cache_capacity=0))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", piece.ids).tobytes() for piece in encoded]
+    def encode_piece(piece: str) -> bytes:
+        return array("I", tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
 
-    return WordEncoder(encode_pieces, special)
+    return WordEncoder(encode_piece, special)
 
 
 def write_tokens(

@@ -54,44 +54,46 @@ def pieces_of(word: str) -> list[str]:
     return PIECE.findall(word)
 
 
+class KnownWords(dict):
+    """Ids of words as bytes of 32-bit numbers, worked out when a word is first asked for."""
+
+    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, bytes], older: dict[str, bytes]):
+        super().__init__(special)
+        self.encode_piece = encode_piece
+        self.older = older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            pieces = pieces_of(word) if word else []
+            ids = self.encode_piece(word) if pieces == [word] else b"".join([self[piece] for piece in pieces])
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Turns texts into ids through an encoder of single pieces.
+    """Turns texts into ids, as bytes of 32-bit numbers, through an encoder of single pieces.
 
-    Encodings are held as bytes of 32-bit ids. Words of the last REMEMBERED_WORDS are kept, and
-    older ones as long as they come up again.
+    The last REMEMBERED_WORDS words are kept, and older ones as long as they come up again.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], special: dict[str, int]):
-        self.encode_pieces = encode_pieces
+    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, int]):
+        self.encode_piece = encode_piece
         self.special = {token: np.uint32(token_id).tobytes() for token, token_id in special.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known: dict[str, bytes] = {"": b"", **self.special}
-        self.older: dict[str, bytes] = {}
+        self.known = KnownWords(encode_piece, self.special, {})
 
     def words(self, text: str) -> list[str]:
         """Words of a text, with special tokens as words of their own."""
-        if not self.splitter or not self.splitter.search(text):
+        if not any(token in text for token in self.special):
             return normal_words(text)
         parts = self.splitter.split(text)
         return [word for part in parts for word in ([part] if part in self.special else normal_words(part))]
 
-    def learn(self, words: set[str]) -> None:
-        split = {word: pieces_of(word) for word in words}
-        pieces = list({piece for own in split.values() for piece in own if piece not in self.known})
-        self.known.update(zip(pieces, self.encode_pieces(pieces)))
-        for word, own in split.items():
-            if len(own) != 1 or own[0] != word:
-                self.known[word] = b"".join([self.known[piece] for piece in own])
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {"": b"", **self.special}, self.known
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update([(word, self.older[word]) for word in again])
-        self.learn(new - again)
-        return [b"".join([self.known[word] for word in words]) for words in split]
+            self.known = KnownWords(self.encode_piece, self.special, dict(self.known))
+        return [b"".join(map(self.known.__getitem__, self.words(text))) for text in texts]
 
 
 def byte_letters() -> list[str]:
@@ -140,8 +142,8 @@ class PairMerger:
                 heappush(queue, ranks[pair] << 32 | left)
         return [token for token in ids if token >= 0]
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [array("I", self.merge(piece)).tobytes() for piece in pieces]
+    def encode_piece(self, piece: str) -> bytes:
+        return array("I", self.merge(piece)).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -156,7 +158,7 @@ def read_vocabulary(path: str) -> tuple[dict, dict[str, int]]:
 def merging_encoder(path: str) -> WordEncoder:
     model, special = read_vocabulary(path)
     merger = PairMerger(model["vocab"], model["merges"], model["end_of_word_suffix"])
-    return WordEncoder(merger.encode_pieces, special)
+    return WordEncoder(merger.encode_piece, special)
 
 
 @lru_cache(maxsize=1)
