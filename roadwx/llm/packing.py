@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,10 +29,10 @@ def pack_sequences(
 ) -> DataFrame:
     """Place every document in sequences whose length is one of ``sizes``.
 
-    A document longer than the largest size is cut into full sequences and a rest. Pieces
-    are placed longest first into the open sequence with the least room that holds them.
-    Where none does, a sequence opens at the size of least cost for each token it is expected
-    to hold. In the end each sequence shrinks to the smallest size that holds its contents.
+    A document longer than the largest size is cut into full sequences and a rest. Each sequence
+    starts with the longest piece left and takes the longest ones that still fit. This is tried
+    for every size that holds the first piece, with the pieces really left, and the size of least
+    cost for each token held is kept.
     Tasks pack their own rows in blocks, so nothing is shuffled.
 
     One row per piece: ``sequence_id``, ``sequence_length``, ``sequence_offset``, ``id_col``,
@@ -50,27 +50,40 @@ def sequence_cost(size: int) -> float:
     return size * (1 + size / ATTENTION_SCALE)
 
 
+def best_filling(size: int, lengths: list[int], left: dict[int, list[int]]) -> tuple[int, list[tuple[int, int]]]:
+    """Tokens held, and (length, pieces) taken, when a sequence takes the longest piece that fits until none does."""
+    room, taken = size, []
+    at = bisect_right(lengths, room)
+    while at:
+        length = lengths[at - 1]
+        count = min(len(left[length]), room // length)
+        taken.append((length, count))
+        room -= count * length
+        at = bisect_right(lengths, room, 0, at - 1)
+    return size - room, taken
+
+
 def pack(pieces: list[int], sizes: tuple[int, ...]) -> list[tuple[int, int, list[int]]]:
     """(size, tokens held, piece indexes) of each sequence for pieces no longer than the largest size."""
-    rest = sum(pieces)
-    room: list[tuple[int, int]] = []
-    bins: list[list] = []
-    for at in sorted(range(len(pieces)), key=lambda i: (-pieces[i], i)):
-        need = pieces[at]
-        rest -= need
-        found = bisect_left(room, (need, -1))
-        if found < len(room):
-            left, target = room.pop(found)
-        else:
-            left = min((size for size in sizes if size >= need),
-                       key=lambda size: (sequence_cost(size) / (need + min(size - need, rest)), size))
-            target = len(bins)
-            bins.append([0, []])
-        bins[target][0] += need
-        bins[target][1].append(at)
-        if left > need:
-            insort(room, (left - need, target))
-    return [(sizes[bisect_left(sizes, used)], used, held) for used, held in bins]
+    left: dict[int, list[int]] = {}
+    for at in reversed(range(len(pieces))):
+        left.setdefault(pieces[at], []).append(at)
+    lengths = sorted(left)
+    bins = []
+    while lengths:
+        choices = []
+        for size in sizes[bisect_left(sizes, lengths[-1]):]:
+            used, taken = best_filling(size, lengths, left)
+            fitting = sizes[bisect_left(sizes, used)]
+            choices.append((sequence_cost(fitting) / used, fitting, used, taken))
+        _, size, used, taken = min(choices)
+        held = []
+        for length, count in taken:
+            held += [left[length].pop() for _ in range(count)]
+            if not left[length]:
+                del lengths[bisect_left(lengths, length)]
+        bins.append((size, used, held))
+    return bins
 
 
 def cut(length: int, largest: int) -> list[tuple[int, int]]:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from roadwx.llm.packing import cut, pack, pack_sequences
+from roadwx.llm.packing import SEQUENCE_LENGTHS, cut, pack, pack_sequences
 from roadwx.llm.token_files import library_encoder, read_tokens, write_tokens
 from roadwx.llm.wordpieces import decode_ids, encode_texts, merging_encoder, tokenizer_path
 
@@ -75,3 +75,9 @@ def test_sequences_shrink_to_their_contents():
     assert cut(20_000, 8192) == [(0, 8192), (8192, 8192), (16384, 3616)]
     filled = pack([100] * 500, (512, 1024))
     assert sum(size for size, *_ in filled) < 1.1 * 50_000
+
+
+def test_middling_documents_share_longer_sequences():
+    filled = pack([600] * 390, SEQUENCE_LENGTHS)
+    assert sorted(at for *_, held in filled for at in held) == list(range(390))
+    assert sum(size for size, *_ in filled) < 1.15 * 600 * 390
