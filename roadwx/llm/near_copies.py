@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from math import ceil, log, log1p
 from operator import add
 
 import numpy as np
@@ -27,6 +28,8 @@ BLOCK_SHINGLES = 7
 #: Blocks each document offers for matching in a band. A pair just at the limit leaves a block
 #: untouched with a chance of 0.2 or more, so all of these differ about once in a million pairs.
 BLOCKS = 60
+#: Chance that a pair just at the limit differs in all wide blocks.
+MISSED = 1e-6
 SKETCH_BITS = 1024
 
 SKETCHED = "doc_id long, n_shingles long, set_id binary, sketch array<long>, keys array<long>"
@@ -70,18 +73,34 @@ def bands(size: int) -> list[int]:
     return found
 
 
-def block_keys(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Hashes of the sketch blocks of one band.
+def narrow_blocks(band: int) -> tuple[int, int]:
+    """Blocks of a partition, and blocks to draw, for the first matching."""
+    limit = band_limit(band)
+    return max(2 * limit * (100 - SIMILARITY) // (100 + SIMILARITY) + 1 if limit < 40 else 0, -(-limit // BLOCK_SHINGLES)), BLOCKS
+
+
+def wide_blocks(band: int) -> tuple[int, int]:
+    """Blocks of a partition, and blocks to draw, for the last matching.
+
+    A wide block holds about twice the shingles of a narrow one, so unlike texts seldom agree on it. The
+    linked pairs that differ most within a band are a set at its limit and one inside it. As many blocks
+    are drawn as keep the chance that these differ in all of them at ``MISSED``.
+    """
+    differing = max(1, band_limit(band) * (100 - SIMILARITY) // 100)
+    count = differing * 2 // 5 + 2
+    return count, ceil(log(MISSED) / log1p(-(1 - 1 / count) ** differing))
+
+
+def block_keys(shingles: np.ndarray, band: int, count: int, blocks: int) -> np.ndarray:
+    """Hashes of ``blocks`` sketch blocks of one band, from partitions into ``count``.
 
     A partition deals the shingles into blocks, and a block's value is the XOR of its shingles'
     hashes. Two sets agree on all blocks that none of their differing shingles hit. Small bands
     have few blocks, so they use several independent partitions. Blocks without shingles say nothing.
     """
-    limit = band_limit(band)
-    count = max(2 * limit * (100 - SIMILARITY) // (100 + SIMILARITY) + 1 if limit < 40 else 0, -(-limit // BLOCK_SHINGLES))
     keys = []
-    for partition in range(-(-BLOCKS // count)):
-        wanted = min(count, BLOCKS - partition * count)
+    for partition in range(-(-blocks // count)):
+        wanted = min(count, blocks - partition * count)
         mixed = scramble(shingles + np.uint64((partition + 1) * 0x9E3779B97F4A7C15 % 2**64))
         block = ((mixed >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
         used = block < wanted
@@ -97,7 +116,7 @@ def block_keys(shingles: np.ndarray, band: int) -> np.ndarray:
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(batch.column(1))
-        keys = [np.concatenate([block_keys(own, band) for band in bands(len(own))]).view(np.int64) if len(own) else
+        keys = [np.concatenate([block_keys(own, band, *narrow_blocks(band)) for band in bands(len(own))]).view(np.int64) if len(own) else
                 np.empty(0, np.int64) for own in sets]
         yield pa.record_batch(
             [batch.column(0), pa.array([len(own) for own in sets], pa.int64()),
@@ -112,6 +131,13 @@ def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def wide_key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in batch.column(2)]
+        keys = [np.concatenate([block_keys(own, band, *wide_blocks(band)) for band in bands(len(own))]).view(np.int64) for own in sets]
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "root", "keys"])
+
+
 def may_link(a: str, b: str) -> Column:
     """Whether the sizes and sketches of two rows leave room for a link.
 
@@ -149,8 +175,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     offers blocks of its parity sketch in its size band. A document is first compared with the one
     it shares most blocks with, of those that come first in a block. Then, block by block, documents
     outside the first component are compared with a member of it. So large groups connect in linear
-    work. Those still apart are matched on two neighbouring blocks at once. Pairs whose sketches
-    differ too much are dropped, and all others are verified on the full sets.
+    work. Documents that still share a block with another component are matched, all with all, on wider
+    blocks. Pairs whose sketches differ too much are dropped, and all others are verified on the full sets.
 
     One row per input row: ``id_col``, ``n_shingles``, ``component_id``, the smallest id reachable by
     links, the document itself included. Null and empty texts have no shingles and no links.
@@ -182,9 +208,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     links = stored(linked_pairs(plausible(closest.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))), sets), "linked")
     roots = component_roots(links, "a", "b")
 
-    owned = stored(
-        shared.join(roots, F.col("doc_id") == F.col("node"), "left")
-        .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")), "rooted-blocks")
+    def rooted(roots: DataFrame) -> DataFrame:
+        known = shared.join(roots, F.col("doc_id") == F.col("node"), "left")
+        return stored(known.select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")), "rooted-blocks")
+
+    def split_keys(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("key").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").select("key")
+
+    owned = rooted(roots)
     centres = owned.groupBy("key").agg(F.min(F.struct("root", "doc_id")).alias("centre")).select(
         F.col("key").alias("centre_key"), F.col("centre.root").alias("centre_root"), F.col("centre.doc_id").alias("a"))
     apart = owned.join(centres, F.expr("key = centre_key AND root != centre_root"))
@@ -192,15 +223,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     links = links.unionByName(more)
     roots = component_roots(links, "a", "b")
 
-    pairs_of_blocks = F.transform(
-        F.sequence(F.lit(1), F.size("keys") - 1), lambda at: F.xxhash64(F.get("keys", at - 1), F.get("keys", at)))
-    doubled = (
-        heads.where(F.size("keys") > 1).join(contested, "doc_id", "left_semi").join(roots, F.col("doc_id") == F.col("node"), "left")
-        .select("doc_id", F.coalesce("root", "doc_id").alias("root"), F.explode(pairs_of_blocks).alias("key"))
-    )
-    split = doubled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    doubled = stored(doubled.join(split, "key", "left_semi").join(narrow, "doc_id"), "unconnected-mates")
-    one, other = doubled.alias("one"), doubled.alias("other")
+    owned = rooted(roots)
+    undecided = owned.join(split_keys(owned), "key", "left_semi").select("doc_id", "root").distinct()
+    wide = by_batch(sets.join(undecided, "doc_id").select("doc_id", "root", "shingles"), wide_key_batches, "doc_id long, root long, keys array<long>")
+    wide = stored(wide, "wide-blocks").select("doc_id", "root", F.explode("keys").alias("key"))
+    wide = stored(wide.join(split_keys(wide), "key", "left_semi").join(narrow, "doc_id"), "unconnected-mates")
+    one, other = wide.alias("one"), wide.alias("other")
     rest = one.join(other, F.expr("one.key = other.key AND one.doc_id < other.doc_id AND one.root != other.root") & may_link("one", "other"))
     rest = rest.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
     found = stored(linked_pairs(rest, sets), "linked")

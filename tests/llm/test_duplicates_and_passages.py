@@ -63,6 +63,22 @@ def test_near_copies(spark, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_copies_among_many_unlike_texts_of_one_template(spark):
+    # Made-up form letters: of the 14 that share a form, only the last two are alike enough to link.
+    rng = random.Random(3)
+
+    def words(n):
+        return "".join(f" w{rng.randrange(10**9)}" for _ in range(n))
+
+    texts, expected = [], {}
+    for first in range(0, 300 * 14, 14):
+        form = words(113)
+        texts += [(first + i, form + words(15 if i < 12 else 13)) for i in range(14)]
+        expected |= {first + i: first + min(i, 12) for i in range(14)}
+    got = near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_repeated_passages(spark, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
