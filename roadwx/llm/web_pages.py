@@ -25,41 +25,62 @@ NEVER = frozenset(
     "aside button canvas dialog embed fieldset footer form head header iframe label math menu nav noscript object option "
     "script search select style svg template textarea title".split())
 #: Words in class, id or role that mark what surrounds an article.
-AROUND = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|"
+AROUND_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
+    r"social|sponsor\w*|subscribe|toolbar|widget)")
+AROUND = re.compile(AROUND_WORDS)
+PARTLY_AROUND = re.compile(rf"(?:^|[^a-z]){AROUND_WORDS}(?:$|[^a-z])")
 ARTICLE = frozenset({"article", "main"})
+#: Elements that may hold a whole article.
+CONTAINERS = frozenset("article body center div main section td".split())
 #: An open element of the key's kind ends when one of its values begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 #: Share of a neighbouring path's ratio that each step up the tree passes on.
 SMOOTHING = 0.5
-#: Smallest fused score of a content path, relative to the page's best.
+#: Smallest fused score of a content path, relative to the page's typical one.
 THRESHOLD = 0.05
+#: The article's container is the innermost one with this share of the content.
+CONTAINER_SHARE = 0.8
 #: Text inside an article or main element counts this many times.
 ARTICLE_WEIGHT = 20
 
 
+#: A text block: tags and numbers of the block elements around it, and its text.
+Block = tuple[tuple[str, ...], tuple[int, ...], str]
+
+
 class BlockParser(HTMLParser):
-    """Splits a page into text blocks, each with its path of block elements."""
+    """Splits a page into text blocks, each with its path of block elements.
+
+    Elements in ``wrappers``, by number, show although part of a name says that they surround the article.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.wrappers = wrappers
+        self.open: list[tuple[str, int, bool, bool]] = []
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.hidden = 0
+        self.blocks: list[Block] = []
+        self.elements = self.hidden = 0
+        #: Elements that only part of a name hides, from the outermost open one inwards, and the text each holds itself.
+        self.doubtful: tuple[int, ...] = ()
+        self.held: dict[tuple[int, ...], int] = defaultdict(int)
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag in BLOCKS), text))
+            around = [(tag, number) for tag, number, *_ in self.open if tag in BLOCKS]
+            self.blocks.append((tuple(tag for tag, _ in around), tuple(number for _, number in around), text))
 
     def pop_to(self, depth: int) -> None:
-        self.hidden -= sum(hides for _, hides in self.open[depth:])
+        for _, _, hides, doubtful in self.open[depth:]:
+            self.hidden -= hides
+            if doubtful:
+                self.doubtful = self.doubtful[:-1]
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,10 +95,16 @@ class BlockParser(HTMLParser):
         elif tag == "br":
             self.text.append(" ")
         if tag not in VOID:
-            marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+            self.elements += 1
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
             hides = tag in NEVER or any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
-            hides = hides or (tag not in ("html", "body", *ARTICLE) and bool(AROUND.search(marks)))
-            self.open.append((tag, hides))
+            doubtful = False
+            if names and not hides and tag not in ("html", "body", *ARTICLE):
+                hides = any(map(AROUND.fullmatch, names.split()))
+                doubtful = not hides and self.elements not in self.wrappers and bool(PARTLY_AROUND.search(names))
+            if doubtful:
+                self.doubtful += (self.elements,)
+            self.open.append((tag, self.elements, hides, doubtful))
             self.hidden += hides
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,21 +119,27 @@ class BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.text.append(data)
+            self.held[self.doubtful] += len(data.strip())
+            if not self.doubtful:
+                self.text.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    parser = BlockParser()
+def page_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> list[Block]:
+    """Visible text blocks. An element that holds most of the text itself is a wrapper, and so are those around it."""
+    parser = BlockParser(wrappers)
     parser.feed(html)
     parser.close()
     parser.flush()
+    fullest = max(parser.held, key=parser.held.__getitem__, default=())
+    if fullest and 2 * parser.held[fullest] > sum(parser.held.values()):
+        return page_blocks(html, wrappers.union(fullest))
     return parser.blocks
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Text length times punctuation per block of each path, smoothed over paths that share containers."""
     counts: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, _, text in blocks:
         marks = len(PUNCTUATION.findall(text))
         for depth in range(len(path) + 1):
             own = counts[path[:depth]]
@@ -114,7 +147,7 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
             own[1] += len(text)
             own[2] += marks
     scores = {}
-    for path in {path for path, _ in blocks}:
+    for path in {path for path, *_ in blocks}:
         length = punctuation = 0.0
         for depth in range(len(path), 0, -1):
             blocks_here, chars, marks = counts[path[:depth]]
@@ -126,11 +159,25 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
 
 
 def main_text(html: str) -> str:
-    """Text blocks of the content paths in page order, joined by an empty line."""
+    """Text blocks of the content paths and of the article's container in page order, joined by an empty line."""
     blocks = page_blocks(html)
+    if not blocks:
+        return ""
     scores = path_scores(blocks)
-    best = max(scores.values(), default=0.0)
-    return "\n\n".join(text for path, text in blocks if scores[path] >= THRESHOLD * best)
+    weights = [len(text) * (ARTICLE_WEIGHT if ARTICLE.intersection(path) else 1) for path, _, text in blocks]
+    half, typical = sum(weights) / 2, 0.0
+    for score, weight in sorted((scores[path], weight) for (path, *_), weight in zip(blocks, weights)):
+        typical, half = score, half - weight
+        if half <= 0:
+            break
+    content = [scores[path] >= THRESHOLD * typical for path, *_ in blocks]
+    held: dict[int, int] = defaultdict(int)
+    for (path, numbers, _), weight, kept in zip(blocks, weights, content):
+        for tag, number in zip(path, numbers):
+            held[number] += weight * (kept and tag in CONTAINERS)
+    least = CONTAINER_SHARE * sum(weight for weight, kept in zip(weights, content) if kept)
+    container = max((number for number, weight in held.items() if weight >= least), default=0)
+    return "\n\n".join(text for (_, numbers, text), kept in zip(blocks, content) if kept or container in numbers)
 
 
 def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +192,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Main text of every page: the article without navigation, adverts, forms, comments and markup.
 
     Text blocks are grouped by their root-to-leaf path of block elements. Text length and punctuation
-    per block are smoothed along shared containers and multiplied; blocks on paths far below the
-    page's best are left out. White space inside a block becomes one space. Returns ``page_id``,
+    per block are smoothed along shared containers and multiplied. Blocks on paths far below the page's
+    typical one are left out, unless they stand in the container that holds most of the content. White space inside a block becomes one space. Returns ``page_id``,
     ``url``, ``text``, ``n_chars``, one row per input row; null, empty or textless pages give an
     empty text. The id must be a whole number.
     """

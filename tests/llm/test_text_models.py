@@ -84,3 +84,17 @@ def test_main_text(spark):
     odd = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "just text"), (5, "u", "<p>cut <a hre")]
     got = {r.page_id: (r.text, r.n_chars) for r in extract_text(spark.createDataFrame(odd, "page_id long, url string, html string")).collect()}
     assert got[1] == got[2] == got[3] == ("", 0) and got[4] == ("just text", 9) and got[5][0].startswith("cut")
+
+
+def test_main_text_keeps_tables_long_quotes_and_wrapped_articles():
+    # Made-up pages.
+    paragraphs = [f"Paragraph {i}, of middling length. " + "It goes on, as texts do. " * 11 for i in range(30)]
+    body = "".join(f"<p>{text}</p>" for text in paragraphs)
+    table = "<table><tr><td>Rainfall</td><td>12 mm</td></tr><tr><td>Wind</td><td>3 m/s</td></tr></table>"
+    listing = "<pre>" + "x = call(y); " * 400 + "</pre>"
+    links = "<ul class='sidebar'><li><a>Home</a><li><a>Shop</a></ul><div class='site-footer'>Imprint</div>"
+    for page in (f"<article>{body}{table}{listing}</article>{links}", f"<div class='content has-sidebar'><div>{body}{table}{listing}</div>{links}</div>"):
+        text = main_text(f"<html><body>{page}</body></html>")
+        assert all(part.strip() in text for part in paragraphs)
+        assert all(part in text for part in ("Rainfall", "12 mm", "Wind", "3 m/s", "call(y)"))
+        assert not any(part in text for part in ("Home", "Shop", "Imprint"))
