@@ -15,10 +15,16 @@ from roadwx.session import configure, ship_package, stored
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; those without text or letters go."""
+    """Documents in a recognisable language; those without text or letters go.
+
+    Without any labelled document there is no language to recognise, so all texts with letters stay.
+    """
     configure(spark)
     ship_package(spark)
-    return docs.where(main_language(docs.text, *learn_languages(docs)) != UNDETERMINED)
+    languages, probabilities = learn_languages(docs)
+    if not languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    return docs.where(main_language(docs.text, languages, probabilities) != UNDETERMINED)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_a_language
 from roadwx.llm import language_model as lm
 from roadwx.llm import languages
 from roadwx.llm.quality import quality_rules
@@ -34,6 +35,12 @@ def test_mixed_and_odd_texts_in_language_identification(spark):
     assert languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), *empty).where("lang_pred = 'und'").count() == 4
 
 
+def test_documents_of_an_unlabelled_table_stay(spark):
+    rows = [(1, "some words", None), (2, "два слова", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in in_a_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_language_model_beats_word_frequencies_on_held_out_documents(spark, sf_small):
     rows = lm.document_scores(spark, sf_small).collect()
     words = {r.doc_id: [*WORD.findall((r.text or "").translate(ASCII_LOWER)), "\n"] for r in documents(spark, sf_small).collect()}
