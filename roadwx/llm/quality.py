@@ -23,7 +23,7 @@ RATIO_BANDS = (
     (float("inf"), 1.9, 6.5),
 )
 CHUNK_BYTES = 4096
-#: A text fails when more than this share of its full chunks is outside the band of their length.
+#: A text fails when more than this share of its bytes is in chunks outside the band of their length.
 BAD_CHUNK_SHARE = 0.25
 LEVEL = 3
 
@@ -73,13 +73,12 @@ def outside_band(size: int, compressed: int) -> bool:
 
 
 def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Whole-text ratio, share of full chunks outside their band, and whether the text passes."""
+    """Whole-text ratio, share of bytes in chunks outside their band, and whether the text passes."""
     if not data:
         return 0.0, 0.0, False
     whole = len(compressor.compress(data))
-    starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(data) >= 2 * CHUNK_BYTES else ()
-    bad = sum(outside_band(CHUNK_BYTES, len(compressor.compress(data[at:at + CHUNK_BYTES]))) for at in starts)
-    share = bad / len(starts) if starts else 0.0
+    chunks = [data[at:at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else []
+    share = sum(len(chunk) for chunk in chunks if outside_band(len(chunk), len(compressor.compress(chunk)))) / len(data)
     return len(data) / whole, share, not outside_band(len(data), whole) and share <= BAD_CHUNK_SHARE
 
 

@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import zstandard
 from pyspark.sql import functions as F
 
 from corpus_pipeline import in_a_language
 from roadwx.llm import language_model as lm
 from roadwx.llm import languages
-from roadwx.llm.quality import quality_rules
+from roadwx.llm.quality import LEVEL, compression_verdict, quality_rules
 from roadwx.llm.texts import ASCII_LOWER, WORD, documents
 from roadwx.llm.web_pages import extract_text, main_text
 
@@ -79,6 +80,15 @@ def test_quality_rules(spark):
     assert got[4].n_dup_lines == 99 and got[6].n_dup_lines == 1
 
 
+def test_a_repetitive_second_half_fails_a_text_of_two_chunks():
+    # Made-up words.
+    rng = random.Random(9)
+    clean = " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(2000)).encode()
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    assert compression_verdict(clean[:8000], compressor)[1:] == (0, True)
+    assert compression_verdict(clean[:4096] + b"the same again " * 260, compressor)[1:] == (3900 / 7996, False)
+
+
 def test_main_text(spark):
     # A made-up page with everything that surrounds an article.
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><header>Site</header><nav><ul><li>Home</ul></nav>
