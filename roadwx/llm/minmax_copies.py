@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadwx.llm.components import component_roots
 from roadwx.llm.hashing import WORD_BASE, hash_spans, running_sums, scramble, window_hashes, word_hashes
+from roadwx.llm.near_copies import SKETCH_BITS, parity_sketch
 from roadwx.llm.texts import by_batch, documents, text_rows
 from roadwx.session import stored
 
@@ -26,13 +27,8 @@ SIMILARITY = 85
 #: Values that must agree for two texts to meet in a band, and permutations evaluated. A pair just at the
 #: limit agrees on a band with a chance of 0.85 ** 6 = 0.38, so it misses all 32 bands 3 times in 10 million.
 BAND_VALUES, PERMUTATIONS = 6, 96
-#: One bit is kept of every minimum and maximum. A pair just at the limit differs in 14 of these 192 bits on
-#: average, and in more than this many about once in 10 million pairs.
-DIFFERING_BITS = 36
-#: Rounds in which the texts of a band meet its first one only. What is still apart then meets in pairs.
-LEADER_ROUNDS = 2
 
-SIGNED = "doc_id long, n_shingles long, set_id binary, bits array<long>, bands array<long>"
+SIGNED = "doc_id long, n_shingles long, set_id binary, sketch array<long>, bands array<long>"
 
 
 def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
@@ -45,8 +41,8 @@ def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
         for start, end in zip(begins[:-1], begins[1:])]
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Kept bits and band keys of non-empty shingle sets, one row per set."""
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """Band keys of non-empty shingle sets, one row per set; each key stands for BAND_VALUES minima or maxima."""
     shingles = np.concatenate(sets)
     begins = np.cumsum([0, *map(len, sets[:-1])])
     factors = scramble(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -59,26 +55,24 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.repeat(np.arange(len(values), dtype=np.uint64)[:, None], len(sets), axis=1)
     for part in range(BAND_VALUES):
         keys = scramble(keys * np.uint64(31) + values[:, part])
-    odd = (values.reshape(-1, len(sets)) & np.uint64(1)).astype(np.uint8)
-    bits, keys = np.ascontiguousarray(np.packbits(odd, axis=0).T), np.ascontiguousarray(keys.T)
-    return bits.view(np.int64), keys.view(np.int64)
+    return np.ascontiguousarray(keys.T).view(np.int64)
 
 
 def signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of the texts that have words; the others have neither bits nor bands."""
+    """Signatures of texts; those without words have no bands."""
     for batch in batches:
         sets = shingle_sets(batch.column(1))
-        bits: list = [None] * len(sets)
-        bands = list(bits)
+        bands: list = [None] * len(sets)
         used = [at for at, own in enumerate(sets) if len(own)]
         if used:
-            for at, own_bits, own_bands in zip(used, *signatures([sets[at] for at in used])):
-                bits[at], bands[at] = own_bits, own_bands
+            for at, keys in zip(used, band_keys([sets[at] for at in used])):
+                bands[at] = keys
         digests = [blake2b(own.tobytes(), digest_size=16).digest() for own in sets]
         longs = pa.list_(pa.int64())
         yield pa.record_batch(
-            [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(bits, longs),
-             pa.array(bands, longs)], ["doc_id", "n_shingles", "set_id", "bits", "bands"])
+            [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
+             pa.array(map(parity_sketch, sets), longs), pa.array(bands, longs)],
+            ["doc_id", "n_shingles", "set_id", "sketch", "bands"])
 
 
 def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +93,25 @@ def alike(sets_a: pa.Array, sets_b: pa.Array) -> pa.Array:
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether sizes and kept bits leave room for a link. Part of the join, so other pairs are never written."""
+    """Whether sizes and parity sketches leave room for a link; they never rule out a real one.
+
+    Sketches differ in no more bits than their sets in shingles. As part of a join, this keeps
+    implausible pairs from being written.
+    """
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = sum(F.bit_count(F.get(f"{a}.bits", F.lit(at)).bitwiseXOR(F.get(f"{b}.bits", F.lit(at))))
-                    for at in range(2 * PERMUTATIONS // 64))
-    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= DIFFERING_BITS)
+    differing = sum(F.bit_count(F.get(f"{a}.sketch", F.lit(at)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(at))))
+                    for at in range(SKETCH_BITS // 64))
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (
+        (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (sizes[0] + sizes[1]))
 
 
 def minmax_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of 0.85 or more.
 
     Letters A-Z compare without case. Texts with equal sets are one from the start, so a text that is copied
-    very often costs no more than a single one. In each band, all texts first meet only the band's first one,
-    so a large group of near copies connects in linear work; those that stay apart meet in a second round the
-    first of what is left, and only then each other.
+    very often costs no more than a single one. A text first meets the leader, the first text, of the band that it
+    shares most with. Then groups meet the leaders of other groups, one pair for two groups, until no round adds a link.
+    So a large group of near copies connects in linear work. Only texts still apart meet all others in their bands.
 
     One row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest id reachable by links, itself
     included) and ``kept``, true for the smallest. Null and empty texts have no shingles and no links. Rows without
@@ -124,7 +123,7 @@ def minmax_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(usable.groupBy("set_id").agg(F.min("doc_id").alias("class_id")), "set-classes")
     first = usable.join(classes.withColumnRenamed("set_id", "class_set"), F.expr("doc_id = class_id AND set_id = class_set"), "left_semi")
     first = stored(first.dropDuplicates(["doc_id"]), "class-signatures")
-    bits = first.select("doc_id", "n_shingles", "bits")
+    sketches = first.select("doc_id", "n_shingles", "sketch")
 
     members = first.select(F.explode("bands").alias("band"), "doc_id")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -140,25 +139,25 @@ def minmax_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return stored(known.where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"), "confirmed-links")
 
     links = roots = None
-    for _ in range(LEADER_ROUNDS):
+    while True:
         rooted = with_roots(members, roots)
         leaders = rooted.groupBy("band").agg(F.min(F.struct("root", "doc_id")).alias("leader"))
         leaders = leaders.select(F.col("band").alias("leader_band"), F.col("leader.root").alias("leader_root"), F.col("leader.doc_id").alias("a"))
-        apart = rooted.join(leaders, F.expr("band = leader_band AND root != leader_root"))
-        meetings = apart.groupBy("a", F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("bands"))
-        if links is None:
-            meetings = meetings.groupBy("b").agg(F.max_by("a", "bands").alias("a"))
-        one, other = bits.alias("one"), bits.alias("other")
-        plausible = (
+        apart = rooted.join(leaders, F.expr("band = leader_band AND root != leader_root")).withColumnRenamed("doc_id", "b")
+        shared = apart.groupBy("root", "leader_root", "a", "b").agg(F.count(F.lit(1)).alias("bands"))
+        closest = F.max_by(F.struct("a", "b"), "bands").alias("pair")
+        meetings = shared.groupBy(*["root", "leader_root"][:1 if links is None else 2]).agg(closest).select("pair.*")
+        one, other = sketches.alias("one"), sketches.alias("other")
+        found = confirmed(
             meetings.join(one, F.col("a") == F.col("one.doc_id"))
             .join(other, (F.col("b") == F.col("other.doc_id")) & may_link("one", "other")).select("a", "b"))
-        found = confirmed(plausible)
+        if links is not None and found.isEmpty():
+            break
         links = found if links is None else links.unionByName(found)
         roots = component_roots(links, "a", "b")
 
-    rooted = with_roots(members, roots)
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    left = stored(rooted.join(mixed, "band", "left_semi").join(bits, "doc_id"), "bands-apart")
+    left = stored(rooted.join(mixed, "band", "left_semi").join(sketches, "doc_id"), "bands-apart")
     one, other = left.alias("one"), left.alias("other")
     meet = F.expr("one.band = other.band AND one.doc_id < other.doc_id AND one.root != other.root")
     pairs = one.join(other, meet & may_link("one", "other"))
