@@ -51,9 +51,8 @@ def anchor_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 def segment_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         anchors, doc_ids, first, sizes, hashes = window_segments(batch.column(1), batch.column(0).to_numpy(), window)
-        data = (hashes >> np.uint64(32)).astype(np.uint32)
-        offsets = np.append(0, np.cumsum(sizes) * 4).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(anchors), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        offsets = np.append(0, np.cumsum(sizes) * 8).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(anchors), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
         yield pa.record_batch([pa.array(anchors), pa.array(doc_ids), pa.array(first), packed],
                               ["anchor", "doc_id", "first", "hashes"])
 
@@ -63,9 +62,9 @@ def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         packed = batch.column(3)
         ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1]
-        values = np.frombuffer(packed.buffers()[2] or b"", np.int32, count=ends[-1] // 4)[ends[0] // 4:]
-        sizes = np.diff(ends) // 4
-        places = np.arange(len(values)) - np.repeat((ends[:-1] - ends[0]) // 4, sizes)
+        values = np.frombuffer(packed.buffers()[2] or b"", np.int64, count=ends[-1] // 8)[ends[0] // 8:]
+        sizes = np.diff(ends) // 8
+        places = np.arange(len(values)) - np.repeat((ends[:-1] - ends[0]) // 8, sizes)
         yield pa.record_batch(
             [*[pa.array(np.repeat(batch.column(i).to_numpy(), sizes)) for i in range(3)],
              pa.array(places.astype(np.int32)), pa.array(values)],
@@ -80,16 +79,16 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat where its anchor does, so segments whose anchor one document alone has are dropped
     after a count. Of equal segments, all but the one of the smallest id repeat in whole; only
     windows of these first ones are then counted singly. A passage that very many documents
-    share thus shrinks to one row per task before it is shuffled.
+    share thus shrinks to one row per task before it is shuffled. Smaller sides are stored before they are
+    joined, so Spark splits the segments of a very common phrase over several tasks.
 
     Returns ``doc_id`` and ``spans``, an array of (from, to) word positions, for documents that have any.
     """
     rows = text_rows(docs, id_col, text_col).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
-    shared = (
+    shared = stored(
         by_batch(rows, lambda batches: anchor_batches(batches, window), "anchor long, doc_id long")
         .groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high").select("anchor")
-    )
+        .where("low < high").select("anchor"), "shared-anchors")
     segments = stored(
         by_batch(rows, lambda batches: segment_batches(batches, window), SEGMENT)
         .join(shared, "anchor", "left_semi").withColumn("variant", F.xxhash64("hashes")), "segments")
@@ -98,7 +97,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     contested = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
     windows = by_batch(
         firsts.join(contested, "anchor", "left_semi").select(*key, "owner", "hashes"), single_windows,
-        "anchor long, variant long, owner long, place int, window int")
+        "anchor long, variant long, owner long, place int, window long")
     earliest = (
         windows.groupBy("anchor", "window").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
         .where("low < high").select("anchor", "window", "low")
@@ -112,8 +111,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = F.transform("places", lambda place: F.struct(
         (F.col("first") + place).alias("from"), (F.col("first") + place + window).alias("to")))
     found = (
-        segments.select(*key, "doc_id", "first", (F.length("hashes") / 4).cast("int").alias("size"))
-        .join(firsts.select(*key, "owner").join(places, key, "left"), key)
+        segments.select(*key, "doc_id", "first", (F.length("hashes") / 8).cast("int").alias("size"))
+        .join(stored(firsts.select(*key, "owner").join(places, key, "left"), "repeated-places"), key)
         .select("doc_id", F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(single).alias("spans"))
     )
     return found.where("spans IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))

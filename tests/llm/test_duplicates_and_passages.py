@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from roadwx.llm.duplicates import exact_copies
+from roadwx.llm.hashing import window_hashes, word_hashes
 from roadwx.llm.near_copies import near_copies
-from roadwx.llm.passages import without_repeats
+from roadwx.llm.passages import ANCHOR_WORDS, without_repeats
 from roadwx.llm.texts import ASCII_LOWER, WORD
 
 SCHEMA = "doc_id long, text string, key string, spans string"
@@ -91,6 +93,21 @@ def test_repeated_passages(spark, rows):
     assert {r.doc_id: (r.cut.n_words, r.cut.n_removed, WORD.findall(r.cut.kept_text)) for r in got} == expected
 
 
+def test_a_common_phrase_is_no_repeated_passage(spark):
+    # Made-up texts that share one phrase. Of many phrases, the one of smallest hash marks all windows around it.
+    rng = random.Random(6)
+    phrases = [[f"p{rng.randrange(10**9)}" for _ in range(ANCHOR_WORDS)] for _ in range(20_000)]
+    words, begins = word_hashes(pa.array([" ".join(phrase) for phrase in phrases]))
+    phrase = phrases[window_hashes(words, ANCHOR_WORDS)[begins[:-1]].argmin()]
+
+    def around():
+        return [f"w{rng.randrange(10**9)}" for _ in range(34)]
+
+    texts = [(i, " ".join(around() + phrase + around())) for i in range(12_000)]
+    cut = without_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert cut.where("cut.n_removed > 0 OR cut.kept_text != text OR cut.n_words != 84").isEmpty()
+
+
 @pytest.mark.parametrize("operator", [exact_copies, near_copies, without_repeats])
 def test_empty_tables_null_ids_and_repeated_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
