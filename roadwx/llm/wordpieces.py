@@ -57,8 +57,8 @@ def pieces_of(word: str) -> list[str]:
 class KnownWords(dict):
     """Ids of words as bytes of 32-bit numbers, worked out when a word is first asked for."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes], special: dict[str, bytes], older: dict[str, bytes]):
-        super().__init__(special)
+    def __init__(self, encode_piece: Callable[[str], bytes], older: dict[str, bytes]):
+        super().__init__()
         self.encode_piece = encode_piece
         self.older = older
 
@@ -81,19 +81,21 @@ class WordEncoder:
         self.encode_piece = encode_piece
         self.special = {token: np.uint32(token_id).tobytes() for token, token_id in special.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known = KnownWords(encode_piece, self.special, {})
+        self.known = KnownWords(encode_piece, {})
 
-    def words(self, text: str) -> list[str]:
-        """Words of a text, with special tokens as words of their own."""
+    def encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.known.__getitem__, normal_words(text)))
+
+    def encode_text(self, text: str) -> bytes:
+        """Ids of a text. A special token counts only where it is spelled exactly, capitals included."""
         if not any(token in text for token in self.special):
-            return normal_words(text)
-        parts = self.splitter.split(text)
-        return [word for part in parts for word in ([part] if part in self.special else normal_words(part))]
+            return self.encode_plain(text)
+        return b"".join([self.special.get(part) or self.encode_plain(part) for part in self.splitter.split(text)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = KnownWords(self.encode_piece, self.special, dict(self.known))
-        return [b"".join(map(self.known.__getitem__, self.words(text))) for text in texts]
+            self.known = KnownWords(self.encode_piece, dict(self.known))
+        return [self.encode_text(text) for text in texts]
 
 
 def byte_letters() -> list[str]:

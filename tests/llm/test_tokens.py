@@ -10,7 +10,7 @@ from roadwx.llm.token_files import library_encoder, read_tokens, write_tokens
 from roadwx.llm.wordpieces import decode_ids, encode_texts, merging_encoder, tokenizer_path
 
 PARTS = ["a", "THE", "ontion", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "'LL", "Σ", "ς", "İ", "é", "é", "٣", "½", "!?", "字", "\U0001f600",
-         "<|endoftext|>", "<|", "aaaaaaa"]
+         "<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "<|StartOfText|>x", "<|", "aaaaaaa"]
 
 
 @pytest.fixture(scope="module")
