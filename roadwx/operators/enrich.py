@@ -228,23 +228,26 @@ def batch_outcomes(answers: DataFrame, variables: Sequence[str] = HOURLY_VARIABL
     return last.withColumn("ok", F.coalesce(payload_ok(F.col("http_status"), F.col("places")), F.lit(False)))
 
 
-def flatten_hourly(outcomes: DataFrame, variables: Sequence[str] = HOURLY_VARIABLES) -> DataFrame:
+def flatten_hourly(outcomes: DataFrame, variables: Sequence[str] = HOURLY_VARIABLES, keep: Sequence[str] = ()) -> DataFrame:
     """Weather rows of succeeding batches: one per answered place and listed hour, all text.
 
+    ``keep`` names columns of the batch to put in front.
+
     Coordinates are the answered ones rounded to 2 places as a float rounds
     and written in float form; a missing, short or null value gives ''.
     Surplus values are ignored; a place without hourly times gives no rows.
     """
-    places = outcomes.where("ok").select(F.explode("places").alias("p"))
-    hours = places.select("p", F.posexplode(F.col("p.hourly.time")).alias("i", "time"))
+    places = outcomes.where("ok").select(*keep, F.explode("places").alias("p"))
+    hours = places.select(*keep, "p", F.posexplode(F.col("p.hourly.time")).alias("i", "time"))
     values = [F.coalesce(F.get(F.col(f"p.hourly.{v}"), F.col("i")), F.lit("")).alias(v) for v in variables]
     rows = hours.select(
+        *keep,
         float_text(response_coordinate(F.col("p.latitude"))).alias("latitude"),
         float_text(response_coordinate(F.col("p.longitude"))).alias("longitude"),
         F.coalesce(F.col("time"), F.lit("")).alias("timestamp"),
         *values,
     )
-    return rows.select(*WEATHER_COLUMNS)
+    return rows.select(*keep, *WEATHER_COLUMNS)
 
 
 def ledger_entries(outcomes: DataFrame) -> DataFrame:

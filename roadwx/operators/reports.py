@@ -183,3 +183,34 @@ def cross_tab(rows: DataFrame, row_key: str, col_key: str) -> DataFrame:
     pairs = rows.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("accidents"))
     per_row = F.sum("accidents").over(Window.partitionBy(row_key))
     return pairs.withColumn("pct_of_reported", share_pct("accidents", per_row))
+
+
+def dashboard_panels(rows: DataFrame, k: int = 5) -> DataFrame:
+    """All five dashboard panels from one scan: rows are grouped by cause, weekday and condition at once.
+
+    Panels: 1 the ``k`` most frequent causes, 2 accidents and 3 accidents and deaths by weekday, 4 accidents and
+    5 casualties by the officer's weather note. ``pct`` is the share of all rows. Measures that a panel doesn't show are
+    NULL. Everything after the grouping works on its few categories.
+    """
+    groupings = ["causa_acidente", "dia_semana", "condicao_metereologica"]
+    grouped = rows.groupingSets([[column] for column in groupings], *groupings).agg(
+        F.grouping_id().alias("without"), F.count(F.lit(1)).alias("accidents"),
+        *[null_as_zero_sum(c).alias(f"{c}_total") for c in ("mortos", "feridos_leves", "feridos_graves")])
+
+    def panel(number: int, *shown: str) -> Column:
+        measures = ("share", "mortos_total", "feridos_leves_total", "feridos_graves_total")
+        return F.struct(F.lit(number).alias("panel"), *[
+            (F.lit(c in shown) if c == "share" else F.when(F.lit(c in shown), F.col(c))).alias(c) for c in measures])
+
+    # grouping_id has one bit per column, set where the column isn't grouped by: 011 by cause, 101 by weekday, 110 by condition.
+    panels = (
+        F.when(F.col("without") == 0b011, F.array(panel(1, "share")))
+        .when(F.col("without") == 0b101, F.array(panel(2), panel(3, "mortos_total")))
+        .otherwise(F.array(panel(4, "share"), panel(5, "mortos_total", "feridos_leves_total", "feridos_graves_total"))))
+    shown = grouped.select(F.coalesce(*groupings).alias("category"), "accidents", F.inline(panels))
+    by_panel = Window.partitionBy("panel")
+    ranked = shown.withColumns({
+        "rank": F.row_number().over(by_panel.orderBy(F.desc("accidents"), "category")),
+        "pct": F.when(F.col("share"), share_pct("accidents", F.sum("accidents").over(by_panel)))})
+    return ranked.where((F.col("panel") != 1) | (F.col("rank") <= k)).select(
+        "panel", "category", "accidents", "pct", "mortos_total", "feridos_leves_total", "feridos_graves_total")

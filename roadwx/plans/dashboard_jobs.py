@@ -157,6 +157,13 @@ def quoted_delimiter_rows(spark: SparkSession, folder: str) -> DataFrame:
     return raw.where(F.col("tracado_via").contains(";")).select("id", "tracado_via")
 
 
+def dashboard_from_stored_mart(spark: SparkSession, folder: str, states: Sequence[str] | None = None,
+                               start=None, end=None, mart: DataFrame | None = None) -> DataFrame:
+    """The whole dashboard under one filter, from a stored mart; without one, the mart is built and stored first."""
+    stored = accident_jobs.stored_mart(spark, folder) if mart is None else mart
+    return R.dashboard_panels(R.dashboard_rows(stored, states, start, end))
+
+
 # Reference SQL (DuckDB) for the panels above with no filters and default parameters.
 
 
@@ -257,3 +264,15 @@ WHERE latitude NOT IN ('NA', '') AND longitude NOT IN ('NA', '')"""
 
 QUOTED_DELIMITER_ROWS_SQL = f"""WITH {RAW_ACCIDENTS_SQL}
 SELECT id, tracado_via FROM raw_accidents WHERE contains(tracado_via, ';')"""
+
+_CASUALTIES_SQL = ", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT)" for c in ("mortos", "feridos_leves", "feridos_graves"))
+
+DASHBOARD_FROM_STORED_MART_SQL = f"""WITH {MART_SQL}
+SELECT 1 AS panel, causa_acidente AS category, accidents, {_pct_sql('accidents', '(SELECT count(*) FROM mart)')} AS pct,
+  CAST(NULL AS BIGINT) AS mortos_total, CAST(NULL AS BIGINT) AS feridos_leves_total, CAST(NULL AS BIGINT) AS feridos_graves_total
+FROM (SELECT causa_acidente, count(*) AS accidents FROM mart GROUP BY ALL ORDER BY accidents DESC, causa_acidente LIMIT 5)
+UNION ALL SELECT 2, dia_semana, count(*), NULL, NULL, NULL, NULL FROM mart GROUP BY dia_semana
+UNION ALL SELECT 3, dia_semana, count(*), NULL, CAST(coalesce(sum(mortos), 0) AS BIGINT), NULL, NULL FROM mart GROUP BY dia_semana
+UNION ALL SELECT 4, condicao_metereologica, count(*), {_pct_sql('count(*)', '(SELECT count(*) FROM mart)')}, NULL, NULL, NULL
+FROM mart GROUP BY condicao_metereologica
+UNION ALL SELECT 5, condicao_metereologica, count(*), NULL, {_CASUALTIES_SQL} FROM mart GROUP BY condicao_metereologica"""

@@ -11,7 +11,10 @@ is unchanged.
 from __future__ import annotations
 
 import itertools
+import time
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,11 @@ from roadwx.plans import inputs
 from roadwx.plans.models import RAW_ACCIDENTS_SQL
 from roadwx.schemas import ARCHIVE_TIMEZONE, HOURLY_VARIABLES, WEATHER_COLUMNS
 from roadwx.session import scratch_dir
+from roadwx.sources import files
+
+
+#: Dates of recorded answers that one step of a run settles.
+RECORDED_DATES_AT_ONCE = 31
 
 
 def _no_wait(_seconds: float) -> None:
@@ -132,42 +140,104 @@ class ExtractionStores:
         ledger(spark, folder).write.mode("overwrite").parquet(stores.ledger)
         return stores
 
+    def answers_of(self, spark: SparkSession, run_id: int) -> DataFrame:
+        """Every answer that one run has stored, none if it sent no request."""
+        folder = f"{self.answers}/run_id={run_id}"
+        if not files.exists(spark, folder):
+            return spark.createDataFrame([], E.ANSWER_SCHEMA)
+        return spark.read.schema(E.ANSWER_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+
+
+class Step(NamedTuple):
+    """A stored step of an extraction: more answers of a date or, when ``settled``, its weather and ledger line."""
+
+    day: str
+    settled: bool
+
+
+def extraction_steps(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport=None,
+                     recorded: DataFrame | None = None, max_dates: int | None = None, run_id: int = 1,
+                     callers: int = 1, dates_at_once: int = 1, batches_at_once: int | None = None) -> Iterator[Step]:
+    """Fetch weather date by date, in ascending order, and report every step after it is stored.
+
+    Only dates in neither ledger are requested. Of each date, answers are stored first, then the weather of its good
+    batches, then its ledger line. So a run that stops at any point, because its caller stops asking for steps or the
+    process dies, keeps all settled dates and repeats at most the ``dates_at_once`` it was fetching.
+    ``batches_at_once`` limits how many answers for a date are fetched between two steps; by default all.
+    ``callers`` tasks call the service at the same time. Without a ``transport``, requests are answered from
+    ``recorded`` answers, without waiting.
+    """
+    pending = E.pending_keys(E.lookup_keys(raw_accidents), spark.read.parquet(stores.ledger))
+    requests = E.build_requests(E.batch_keys(pending))
+    wait = time.sleep
+    if transport is None:
+        requests, transport, wait = E.replay_requests(requests, recorded), E.replay_transport, _no_wait
+    requests = requests.withColumn("day", F.col("fecha"))
+    path = f"{scratch_dir(spark, 'requests')}/requests"
+    requests.repartition("day").write.partitionBy("day").parquet(path)
+    requests = spark.read.schema(requests.schema).parquet(path)
+
+    dates = requests.groupBy("day").agg((F.max("batch_no") + 1).alias("batches")).orderBy("day")
+    dates = (dates if max_dates is None else dates.limit(max_dates)).collect()
+    for start in range(0, len(dates), dates_at_once):
+        days = [row.day for row in dates[start:start + dates_at_once]]
+        batches = max(row.batches for row in dates[start:start + dates_at_once])
+        folder = f"{stores.answers}/run_id={run_id}/from_date={start}"
+        size = batches_at_once or batches
+        for first in range(0, batches, size):
+            sent = requests.where(F.col("day").isin(days) & F.col("batch_no").between(first, first + size - 1)).drop("day")
+            answers = E.fetch_batches(sent, transport, parallelism=min(callers, size * len(days)), sleep=wait)
+            answers.write.mode("append").parquet(folder)
+            yield from [Step(day, settled=False) for day in days]
+        outcomes = E.batch_outcomes(spark.read.schema(E.ANSWER_SCHEMA).parquet(folder))
+        append_weather(E.flatten_hourly(outcomes), stores.weather)
+        E.ledger_lines_for(E.ledger_entries(outcomes)).coalesce(1).write.mode("append").parquet(stores.ledger)
+        yield from [Step(day, settled=True) for day in days]
+
 
 def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport=None,
                     recorded: DataFrame | None = None, max_dates: int | None = None,
                     run_id: int | None = None, callers: int = 1) -> DataFrame:
-    """One resumable extraction run over raw accidents; returns the ledger entries it settled.
-
-    Fetches every pending (date, place) in batches, stores the answers,
-    appends the flattened rows to the weather store and only then appends
-    the settled dates to the ledger. Without a transport, requests are
-    answered from ``recorded`` answers. ``max_dates`` stops the run after
-    that many pending dates, as an interrupted run would; a later run
-    resumes with the rest. Failed dates are settled too and never refetched.
-    Each run reads back only the answers it stored itself, under ``run_id`` or
-    a fresh number. ``callers`` tasks call a live service at the same time.
+    """One extraction run over raw accidents; returns the ledger entries it settled.
+
+    Progress is saved after every date of a live service. Recorded answers can be read again at no cost, so a month of
+    them is settled at once. ``max_dates`` ends the run after that many pending dates; a later run goes on with the rest.
+    Failed dates are settled too and not fetched again. Answers are stored under ``run_id``, by default a fresh number.
     """
     run_id = uuid.uuid4().int >> 65 if run_id is None else run_id
-    book = spark.read.parquet(stores.ledger)
-    pending = E.pending_keys(E.lookup_keys(raw_accidents), book)
-    if max_dates is not None:
-        chosen = pending.select("fecha").distinct().orderBy("fecha").limit(max_dates)
-        pending = pending.join(chosen, "fecha", "left_semi")
-    reqs = E.build_requests(E.batch_keys(pending))
+    dates_at_once = 1
     if transport is None:
-        reqs = E.replay_requests(reqs, recorded)
-        transport, sleep, callers = E.replay_transport, _no_wait, _parallelism(spark)
-    else:
-        import time
-        sleep = time.sleep
-    answers = E.fetch_batches(reqs, transport, parallelism=callers, sleep=sleep)
-    answers.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(stores.answers)
-    stored = spark.read.parquet(stores.answers).where(F.col("run_id") == run_id).drop("run_id")
-    outcomes = E.batch_outcomes(stored)
-    append_weather(E.flatten_hourly(outcomes), stores.weather)
-    entries = E.ledger_entries(outcomes)
-    E.ledger_lines_for(entries).write.mode("append").parquet(stores.ledger)
-    return entries
+        callers, dates_at_once = _parallelism(spark), RECORDED_DATES_AT_ONCE
+    for _ in extraction_steps(spark, raw_accidents, stores, transport, recorded, max_dates, run_id, callers, dates_at_once):
+        pass
+    return E.ledger_entries(E.batch_outcomes(stores.answers_of(spark, run_id)))
+
+
+def crash_recovery(spark: SparkSession, folder: str, stop_after: int = 10, transport=None,
+                   stores: ExtractionStores | None = None) -> DataFrame:
+    """Stop an extraction midway, start it again, and report which run settled each date and what was stored for it.
+
+    The first run is left once ``stop_after`` dates are settled and the first batch of the next one has been answered;
+    the second run fetches all dates that are still pending.
+    """
+    stores = stores or ExtractionStores.seeded(spark, folder)
+    accidents, recorded = inputs.accidents(spark, folder), recorded_answers(spark, folder)
+    kept: list[tuple[str]] = []
+    for step in extraction_steps(spark, accidents, stores, transport, recorded, run_id=1, batches_at_once=1):
+        if step.settled:
+            kept.append((step.day,))
+        elif len(kept) == stop_after:
+            break
+    extract_weather(spark, accidents, stores, transport, recorded, run_id=2)
+
+    first = stores.answers_of(spark, 1).join(spark.createDataFrame(kept, "fecha string"), "fecha", "left_semi")
+    outcomes = [E.batch_outcomes(answers) for answers in (first, stores.answers_of(spark, 2))]
+    settled = [E.ledger_entries(own).withColumn("settled_in_run", F.lit(run)) for run, own in enumerate(outcomes, 1)]
+    hours = E.flatten_hourly(outcomes[0].unionByName(outcomes[1]), keep=["fecha"]).groupBy("fecha").agg(
+        F.count_distinct("latitude", "longitude", "timestamp").alias("place_hours"))
+    return settled[0].unionByName(settled[1]).join(hours, "fecha", "left").select(
+        "fecha", "settled_in_run", "status", "n_batches", "n_failed_batches",
+        F.coalesce("place_hours", F.lit(0)).alias("place_hours"))
 
 
 def extraction_run(spark: SparkSession, folder: str, transport=None, stores: ExtractionStores | None = None,
@@ -191,7 +261,7 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
         entries = extraction_run(spark, folder, transport, stores, max_dates=dates_per_run, run_id=run_id)
         summary = entries.agg(F.count(F.lit(1)).alias("dates_settled"),
                               F.count_if(F.col("status") == "failed").alias("dates_failed")).first()
-        sent = spark.read.parquet(stores.answers).where(F.col("run_id") == run_id).count()
+        sent = stores.answers_of(spark, run_id).count()
         book = spark.read.parquet(stores.ledger)
         remaining = E.pending_keys(lookup_keys(spark, folder), book).select("fecha").distinct().count()
         summaries.append((run_id, summary["dates_settled"], summary["dates_failed"], sent, remaining))
@@ -204,7 +274,7 @@ def extraction_until_settled(spark: SparkSession, folder: str, transport=None, d
 
 
 # Reference SQL (DuckDB) for the extraction jobs that have fixed results.
-_LOOKUP_KEYS_CTE = RAW_ACCIDENTS_SQL + """,
+LOOKUP_KEYS_CTE = RAW_ACCIDENTS_SQL + """,
 lookup_keys AS (SELECT DISTINCT fecha, lat, lon FROM (
   SELECT data_inversa AS fecha,
     CAST(round(TRY_CAST(replace(latitude, ',', '.') AS DECIMAL(10,6)), 2) AS DECIMAL(10,2)) AS lat,
@@ -223,23 +293,23 @@ _LISTS_SELECT = """SELECT fecha, batch_no, CAST(count(*) AS INTEGER) AS n_places
   string_agg(CAST(CAST(lon AS DOUBLE) AS VARCHAR), ',' ORDER BY position) AS longitudes
 FROM batches GROUP BY fecha, batch_no"""
 
-LOOKUP_KEYS_SQL = f"WITH {_LOOKUP_KEYS_CTE} SELECT * FROM lookup_keys"
+LOOKUP_KEYS_SQL = f"WITH {LOOKUP_KEYS_CTE} SELECT * FROM lookup_keys"
 
-LOOKUP_BATCHES_SQL = f"WITH {_LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')} SELECT * FROM batches"
+LOOKUP_BATCHES_SQL = f"WITH {LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')} SELECT * FROM batches"
 
-REQUESTS_SQL = f"""WITH {_LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')},
+REQUESTS_SQL = f"""WITH {LOOKUP_KEYS_CTE}, {_BATCHES_CTE.format(source='lookup_keys')},
 lists AS ({_LISTS_SELECT})
 SELECT fecha, batch_no, latitudes, longitudes, fecha AS start_date, fecha AS end_date,
   '{",".join(HOURLY_VARIABLES)}' AS hourly, '{ARCHIVE_TIMEZONE}' AS timezone FROM lists"""
 
-PENDING_LOOKUP_KEYS_SQL = f"""WITH {_LOOKUP_KEYS_CTE}
+PENDING_LOOKUP_KEYS_SQL = f"""WITH {LOOKUP_KEYS_CTE}
 SELECT * FROM lookup_keys WHERE fecha NOT IN (
   SELECT line FROM ledger_lines WHERE ledger IN ('progress', 'failed'))"""
 
 SETTLED_DATES_SQL = """SELECT line, bool_or(ledger = 'progress') AS in_progress, bool_or(ledger = 'failed') AS in_failed
 FROM ledger_lines GROUP BY line"""
 
-EXTRACTION_PROGRESS_SQL = f"""WITH {_LOOKUP_KEYS_CTE},
+EXTRACTION_PROGRESS_SQL = f"""WITH {LOOKUP_KEYS_CTE},
 d AS (SELECT fecha, count(*) AS pairs FROM lookup_keys GROUP BY fecha),
 s AS ({SETTLED_DATES_SQL}),
 j AS (SELECT d.pairs, coalesce(s.in_progress, false) AS done,
@@ -249,7 +319,7 @@ SELECT count(*) AS total_dates, CAST(coalesce(sum(pairs), 0) AS BIGINT) AS total
   count(*) FILTER (WHERE done) AS complete_dates, count(*) FILTER (WHERE failed) AS failed_dates,
   count(*) FILTER (WHERE NOT done AND NOT failed) AS pending_dates FROM j"""
 
-RESUME_PLAN_SQL = f"""WITH {_LOOKUP_KEYS_CTE},
+RESUME_PLAN_SQL = f"""WITH {LOOKUP_KEYS_CTE},
 pending AS (SELECT * FROM lookup_keys WHERE fecha NOT IN (
   SELECT line FROM ledger_lines WHERE trim(line) <> '' AND ledger IN ('progress', 'failed'))),
 {_BATCHES_CTE.format(source='pending')}

@@ -289,8 +289,7 @@ DEDUPLICATED_WEATHER_SQL = """deduplicated_weather AS (SELECT {cols} FROM (
     order=", ".join(f"({c} IS NULL OR {c} = '') ASC, {c} ASC" for c in HOURLY_VARIABLES),
 )
 
-STAGED_WEATHER_SQL = DEDUPLICATED_WEATHER_SQL + """,
-staged_weather AS (SELECT
+_TYPED_WEATHER_SQL = """SELECT
   round(CAST(latitude AS DOUBLE) * 100) / 100 + 0.0 AS lat_r,
   round(CAST(longitude AS DOUBLE) * 100) / 100 + 0.0 AS lon_r,
   strptime("timestamp", '%Y-%m-%dT%H:%M') AS timestamp_utc,
@@ -307,13 +306,22 @@ staged_weather AS (SELECT
   TRY_CAST(wind_gusts_10m AS DOUBLE) AS wind_gusts_10m,
   TRY_CAST(shortwave_radiation AS DOUBLE) AS shortwave_radiation,
   {day} = 1 AS is_day
-FROM deduplicated_weather)""".format(
+FROM """.format(
     code=_int_sql("nullif(weather_code, '')"),
     label=_wmo_case_sql(_int_sql("nullif(weather_code, '')")),
     low=_int_sql("nullif(cloud_cover_low, '')"),
     day=_int_sql("nullif(is_day, '')"),
 )
 
+STAGED_WEATHER_SQL = f"{DEDUPLICATED_WEATHER_SQL},\nstaged_weather AS ({_TYPED_WEATHER_SQL} deduplicated_weather)"
+
+# One row per grid cell and hour: of a place written in several ways, the first in text order.
+CELL_WEATHER_SQL = f"""{DEDUPLICATED_WEATHER_SQL},
+first_written AS (SELECT * FROM deduplicated_weather QUALIFY row_number() OVER (
+  PARTITION BY round(CAST(latitude AS DOUBLE) * 100), round(CAST(longitude AS DOUBLE) * 100), "timestamp"
+  ORDER BY latitude, longitude) = 1),
+cell_weather AS ({_TYPED_WEATHER_SQL} first_written)"""
+
 ACCIDENT_WEATHER_JOIN_SQL = STAGED_ACCIDENTS_SQL + ",\n" + STAGED_WEATHER_SQL + """,
 accident_weather_join AS (SELECT a.* EXCLUDE (lat_r, lon_r),
   w.precipitation AS clima_precipitation, w.weather_code AS clima_weather_code,

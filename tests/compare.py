@@ -29,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

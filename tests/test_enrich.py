@@ -127,3 +127,26 @@ def test_repeated_runs_settle_every_date_and_a_rerun_adds_nothing(spark, sf_tiny
     before = [spark.read.parquet(path).count() for path in (stores.weather, stores.ledger)]
     jobs.extraction_run(spark, sf_tiny, stores=stores)
     assert [spark.read.parquet(path).count() for path in (stores.weather, stores.ledger)] == before
+
+
+def test_a_stopped_extraction_keeps_settled_dates(spark, sf_tiny):
+    stores = X.ExtractionStores.seeded(spark, sf_tiny)
+    old_weather, old_lines = (spark.read.parquet(path).count() for path in (stores.weather, stores.ledger))
+    got = X.crash_recovery(spark, sf_tiny, stop_after=3, stores=stores).orderBy("fecha").collect()
+    recorded = {}
+    for row in spark.read.parquet(os.path.join(sf_tiny, "weather_payloads.parquet")).orderBy("attempt").collect():
+        recorded.setdefault((row.fecha, row.batch_no), []).append(row.asDict())
+    expected = {}
+    for batch in X.resume_plan(spark, sf_tiny).collect():
+        last = recorded.get((batch.fecha, batch.batch_no), [None])[-1]
+        rows = _brute_force_flatten([last]) if last else []
+        ok = bool(rows) and last["http_status"] == 200
+        batches, failed, hours = expected.get(batch.fecha, (0, 0, set()))
+        expected[batch.fecha] = batches + 1, failed + (not ok), hours | {row[:3] for row in rows}
+    assert [tuple(r) for r in got] == [
+        (day, 1 if at < 3 else 2, "failed" if failed else "complete", batches, failed, len(hours))
+        for at, (day, (batches, failed, hours)) in enumerate(sorted(expected.items()))]
+    assert stores.answers_of(spark, 1).select("fecha").distinct().count() == 4
+    assert spark.read.parquet(stores.ledger).count() == old_lines + len(expected)
+    assert spark.read.parquet(stores.weather).count() >= old_weather + sum(r.place_hours for r in got)
+    assert X.extraction_run(spark, sf_tiny, stores=stores, run_id=3).isEmpty() and stores.answers_of(spark, 3).isEmpty()

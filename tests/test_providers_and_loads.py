@@ -62,6 +62,25 @@ def test_coverage_counts_missing_values(responses):
     assert found["point_timemachine", "precip_mm"] == (2, 1, 0)
 
 
+def test_providers_are_compared_accident_by_accident(spark):
+    # Made-up answers: the hourly service says day at 02:00, the point service night; a later point answer has no sunrise.
+    hourly = {"hourly": {"time": ["a"] * 3, "temperature_2m": [1.0, 2.0, 22.5], "precipitation": [0, 0, None], "is_day": [0, 0, 1]}}
+    point = {"sunrise": 1767592800, "sunset": 1767640000, "temp": 19.5, "rain": {"1h": 1.5}}
+
+    def of(accident, *answer):
+        return answer[0], accident, *answer[2:]
+
+    rows = [
+        of("a", *answer(1, "archive_hourly", 200, hourly)), of("a", *answer(2, "point_timemachine", 200, {"data": [point | {"temp": 1.0}]})),
+        of("a", *answer(3, "point_timemachine", 200, {"data": [point]})), of("a", *answer(4, "point_timemachine", 401, {"message": "no"})),
+        of("b", *answer(5, "point_timemachine", 200, {"data": [point | {"sunrise": 0}]})), of("b", *answer(6, "archive_hourly", 200, hourly)),
+        of("c", *answer(7, "archive_hourly", 429, {"error": True})), of("d", *answer(8, "archive_hourly", 200, hourly))]
+    got = providers.provider_agreement(spark.createDataFrame(rows, RESPONSES)).collect()
+    assert sorted((r.id, *r[5:]) for r in got) == [
+        ("a", 3.0, None, "Día", "Noche", False), ("b", 3.0, None, "Día", "?", None), ("c", None, None, None, None, None),
+        ("d", None, None, "Día", None, None)]
+
+
 def test_tables_load_only_where_empty(spark, tmp_dir):
     first, second = spark.createDataFrame([("a",), ("a",)], "x string"), spark.createDataFrame([("b",)], "x string")
     path = f"{tmp_dir}/table"
