@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwx.functions import strip_field
-from roadwx.operators.keys import keep_first
 from roadwx.plans.models import CONVERTED_SUFFIX, accident_weather_join, strip_columns
-from roadwx.schemas import ACCIDENT_COLUMNS, ACCIDENT_RAW_SCHEMA, HOURLY_VARIABLES, WEATHER_COLUMNS, WEATHER_RAW_SCHEMA
-from roadwx.operators.keys import empty_last
+from roadwx.sources.csv_files import field_values
+from roadwx.schemas import ACCIDENT_COLUMNS, ACCIDENT_RAW_SCHEMA, WEATHER_COLUMNS, WEATHER_RAW_SCHEMA
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -33,9 +32,8 @@ def accident_file_stream(spark: SparkSession, folder: str, files_per_batch: int
     stream = (spark.readStream.schema(ACCIDENT_RAW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .option("pathGlobFilter", "*.csv")
-              .csv(folder, sep=";", quote='"', escape='"', header=True, encoding="ISO-8859-1", multiLine=True))
-    named = stream.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ACCIDENT_COLUMNS],
-                          F.col("_metadata.file_name").alias("source_file"))
+              .csv(folder, sep=";", quote='"', escape='"', header=True, encoding="ISO-8859-1", multiLine=True, lineSep="\n"))
+    named = stream.select(*field_values(ACCIDENT_COLUMNS), F.col("_metadata.file_name").alias("source_file"))
     originals = named.where(~F.col("source_file").endswith(CONVERTED_SUFFIX))
     return strip_columns(originals, ACCIDENT_COLUMNS)
 
@@ -52,35 +50,28 @@ def deduplicate_weather_stream(stream: DataFrame, table: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Keep the first-arrived whole row per raw (latitude, longitude, timestamp) text.
 
-    ``stream`` carries an ``arrival`` column ordering rows. Each micro-batch
-    keeps its earliest row per key (a map-side-combined aggregate) and
-    appends only keys the table does not hold yet; the table itself is the
-    set of seen keys, so a replayed batch appends nothing twice.
+    ``stream`` comes from ``weather_file_stream``: one file per micro-batch, with each row's file and place in it.
+    The state store keeps every key's first row and the latest file that repeated the key. Both files are the same
+    only for keys that are new in this micro-batch, so nothing already written is read again. Each micro-batch
+    replaces its own folder, so one that is run again after a failure adds nothing twice.
     """
     keys = ["latitude", "longitude", "timestamp"]
+    first = F.min(F.struct("file", "place", F.struct(*WEATHER_COLUMNS).alias("row"))).alias("first")
+    seen = stream.groupBy(*keys).agg(first, F.max("file").alias("latest"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = keep_first(batch, keys, [F.col("arrival")]).drop("arrival")
-        try:
-            seen = spark.read.parquet(table).select(*keys)
-            first = first.join(seen, keys, "left_anti")
-        except Exception as missing:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-        first.write.mode("append").parquet(table)
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("first.file = latest").select("first.row.*")
+        new.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def weather_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw weather Parquet files landing in ``folder`` as a stream, with their arrival order."""
-    stream = (spark.readStream.schema(WEATHER_RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(folder))
-    arrival = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_name"),
-                       F.col("_metadata.row_index"))
-    return stream.select(*WEATHER_COLUMNS, arrival.alias("arrival"))
+def weather_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw weather Parquet files landing in ``folder``, one per micro-batch in order of arrival, with each row's place."""
+    stream = spark.readStream.schema(WEATHER_RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_name")
+    return stream.select(*WEATHER_COLUMNS, file.alias("file"), F.col("_metadata.row_index").alias("place"))
 
 
 def enrich_accident_stream(accidents: DataFrame, staged_weather: DataFrame, table: str, checkpoint: str,

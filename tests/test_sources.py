@@ -53,7 +53,7 @@ def test_listing_is_not_recursive_and_empty_match_fails(spark, tmp_dir):
 
 
 def test_clean_csv_round_trip(spark, tmp_dir):
-    rows = [(" a ", "x;y", 'q"q', "l1\nl2", "", "NA")]
+    rows = [(" a ", "x;y", 'q"q', "l1\r\nl2", "", "NA"), ("", "", "\r", "b\r", "", "v\r")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
     path = os.path.join(tmp_dir, "out")
     csv_files.write_clean_csv(df, path)
