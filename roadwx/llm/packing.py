@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwx.llm.texts import WORD_PATTERN, by_batch, documents, text_rows
+from roadwx.llm.texts import by_batch, documents, text_rows
+from roadwx.llm.token_files import library_encoder
+from roadwx.llm.wordpieces import TOKEN_BYTES, tokenizer_path
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: Attention makes long sequences dearer: a sequence of this length costs twice as much a token.
@@ -118,12 +120,18 @@ def pack_batches(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> I
         yield packed(block)
 
 
-def word_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokens of each document: its words and one end mark."""
-    return text_rows(docs, id_col, text_col).select(
-        F.col("doc_id").alias(id_col), (F.regexp_count("text", F.lit(WORD_PATTERN)) + 1).alias("n_tokens"))
+def token_lengths(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokens of each document, by the vocabulary file ``tokenizer``, with one end mark."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = library_encoder(tokenizer)
+        for batch in batches:
+            lengths = [len(ids) // TOKEN_BYTES + 1 for ids in encoder.encode(batch.column(1).to_pylist())]
+            yield pa.record_batch([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
+
+    rows = text_rows(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+    return by_batch(rows, count, "doc_id long, n_tokens long").withColumnRenamed("doc_id", id_col)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into training sequences."""
-    return pack_sequences(word_lengths(documents(spark, folder)))
+    return pack_sequences(token_lengths(documents(spark, folder), tokenizer_path()))

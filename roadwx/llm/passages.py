@@ -162,7 +162,7 @@ def without_repeats(
     text = F.coalesce(docs[text_col], F.lit(""))
     return (
         docs.join(spans, docs[id_col] == spans["__span_id"], "left")
-        .withColumn(result, F.arrow_udf(cut_texts, CUT)(text, F.col("__spans"))).drop("__span_id", "__spans")
+        .withColumn(result, F.arrow_udf(cut_texts, CUT).asNondeterministic()(text, F.col("__spans"))).drop("__span_id", "__spans")
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwx.session import configure, ship_package
+from roadwx.session import configure, ship_package, stored
 from roadwx.sources.tables import scan
 
 #: A word is a run of characters other than the space and the ASCII controls \t \n \v \f \r.
@@ -32,6 +32,19 @@ def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def with_row_keys(docs: DataFrame, key: str, id_col: str = "doc_id") -> DataFrame:
+    """The different rows of a table, each with a number of its own in the column ``key``.
+
+    The number is the row's id, unless that is null or several rows have it; such rows get a hash of all their
+    columns instead. Of rows that are equal in every column one is left. Only rows with a repeated id are shuffled.
+    """
+    repeated = stored(docs.groupBy(id_col).count().where(f"count > 1 OR {id_col} IS NULL").select(F.col(id_col).alias(key)), "repeated-ids")
+    same_id = docs[id_col].eqNullSafe(repeated[key])
+    plain = docs.join(repeated, same_id, "left_anti").withColumn(key, F.col(id_col).cast("long"))
+    odd = docs.join(repeated, same_id, "left_semi").distinct()
+    return plain.unionByName(odd.withColumn(key, F.xxhash64(*docs.columns)))
+
+
 def by_batch(
     df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
     rows: int = ROWS_PER_BATCH,

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from roadwx.llm.texts import by_batch, documents, text_rows
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Encoders return ids as bytes; each id takes so many.
+TOKEN_BYTES = 4
 #: Words after which a worker sets its memory aside for a new one; bounds memory, not the result.
 REMEMBERED_WORDS = 600_000
 
