@@ -86,19 +86,21 @@ def raw_accidents(records: DataFrame, with_position: bool = False) -> DataFrame:
     return strip_columns(originals, ACCIDENT_COLUMNS)
 
 
+def numbered_accidents(raw: DataFrame) -> DataFrame:
+    """Raw accident records with the gapless key ``id_accidente``, ordered by id, date and time as text."""
+    position = [c for c in POSITION_COLUMNS if c in raw.columns]
+    numbered = surrogate_key(raw.select(*ACCIDENT_COLUMNS, *position), KEY_ORDER, "id_accidente", position=position or None)
+    return numbered.select("id_accidente", *ACCIDENT_COLUMNS)
+
+
 def stage_accidents(raw: DataFrame) -> DataFrame:
     """Type the 30 raw text columns into the 33 staged ones.
 
-    Adds the gapless key ``id_accidente`` (ordered by id, date and time as
-    text) and the grid keys ``lat_r``/``lon_r``. ``NA`` becomes NULL only in
+    Adds the key ``id_accidente`` and the grid keys ``lat_r``/``lon_r``. ``NA`` becomes NULL only in
     km, the coordinates, the classification and the counts; elsewhere it stays
     text. An unparsable date or time fails the job. No row is dropped.
     """
-    position = [c for c in POSITION_COLUMNS if c in raw.columns]
-    keyed = surrogate_key(raw.select(*ACCIDENT_COLUMNS, *position), KEY_ORDER, "id_accidente",
-                          position=position or None)
-    typed = stage_accidents_without_key(keyed, keep=("id_accidente",))
-    return typed.select(*STAGED_ACCIDENT_COLUMNS)
+    return stage_accidents_without_key(numbered_accidents(raw), keep=("id_accidente",)).select(*STAGED_ACCIDENT_COLUMNS)
 
 
 def stage_accidents_without_key(raw: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -217,20 +219,23 @@ def accident_mart(joined: DataFrame) -> DataFrame:
     return joined.select(*MART_COLUMNS)
 
 
+def mart_of_staged(staged_accidents: DataFrame, weather_raw: DataFrame) -> DataFrame:
+    """The mart of accidents that are staged already: one row for every accident."""
+    weather = stage_weather(weather_raw, events=staged_accidents, one_per_hour=True)
+    return accident_mart(accident_weather_join(staged_accidents, weather))
+
+
 def build_mart(accident_records_raw: DataFrame, weather_raw: DataFrame, keyed: bool = True) -> DataFrame:
-    """Raw accidents (already stripped) and raw weather rows to the mart, as one lazy plan.
+    """Raw accidents (already stripped) and raw weather rows to the mart.
 
     ``keyed=False`` leaves ``id_accidente`` NULL and skips numbering, for
-    reports that never read the key: the rows are the same. Every accident
-    has exactly one row.
+    reports that never read the key: the rows are the same.
     """
     if keyed:
         staged = stage_accidents(accident_records_raw)
-        events = stage_accidents_without_key(accident_records_raw)
     else:
         staged = stage_accidents_without_key(accident_records_raw, keep=(F.lit(None).cast("long").alias("id_accidente"),))
-        events = staged
-    return accident_mart(accident_weather_join(staged, stage_weather(weather_raw, events=events, one_per_hour=True)))
+    return mart_of_staged(staged, weather_raw)
 
 
 # Reference SQL (DuckDB dialect) stating what the models compute, over tables
