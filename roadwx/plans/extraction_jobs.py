@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from roadwx.operators import enrich as E
 from roadwx.plans import inputs
 from roadwx.plans.models import RAW_ACCIDENTS_SQL
 from roadwx.schemas import ARCHIVE_TIMEZONE, HOURLY_VARIABLES, WEATHER_COLUMNS
-from roadwx.session import scratch_dir
+from roadwx.session import scratch_dir, stored
 from roadwx.sources import files
 
 
@@ -64,8 +64,7 @@ def batch_fetch(spark: SparkSession, folder: str) -> DataFrame:
     reqs = payloads.select("fecha", "batch_no", "latitudes", "longitudes").dropDuplicates(["fecha", "batch_no"])
     replay = E.replay_requests(reqs, recorded_answers(spark, folder))
     answers = E.fetch_batches(replay, E.replay_transport, parallelism=_parallelism(spark), sleep=_no_wait)
-    stored = E.store_answers(answers, f"{scratch_dir(spark, 'answers')}/answers")
-    outcomes = E.batch_outcomes(stored)
+    outcomes = E.batch_outcomes(E.store_answers(answers, f"{scratch_dir(spark, 'answers')}/answers"))
     return outcomes.select("fecha", "batch_no", "attempts", "http_status", "ok")
 
 
@@ -155,21 +154,25 @@ class Step(NamedTuple):
     settled: bool
 
 
-def extraction_steps(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport=None,
+def pending_of(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores) -> DataFrame:
+    """Places and dates of accidents whose date stands in neither ledger."""
+    return E.pending_keys(E.lookup_keys(raw_accidents), spark.read.parquet(stores.ledger))
+
+
+def extraction_steps(spark: SparkSession, pending: DataFrame, stores: ExtractionStores, transport=None,
                      recorded: DataFrame | None = None, max_dates: int | None = None, run_id: int = 1,
-                     callers: int = 1, dates_at_once: int = 1, batches_at_once: int | None = None) -> Iterator[Step]:
-    """Fetch weather date by date, in ascending order, and report every step after it is stored.
+                     callers: int = 1, dates_at_once: int = 1, batches_at_once: int | None = None,
+                     wait: Callable[[float], None] = time.sleep) -> Iterator[Step]:
+    """Fetch weather of ``pending`` keys date by date, in ascending order, and report every step after it is stored.
 
-    Only dates in neither ledger are requested. Of each date, answers are stored first, then the weather of its good
+    Of each date, answers are stored first, then the weather of its good
     batches, then its ledger line. So a run that stops at any point, because its caller stops asking for steps or the
     process dies, keeps all settled dates and repeats at most the ``dates_at_once`` it was fetching.
     ``batches_at_once`` limits how many answers for a date are fetched between two steps; by default all.
     ``callers`` tasks call the service at the same time. Without a ``transport``, requests are answered from
     ``recorded`` answers, without waiting.
     """
-    pending = E.pending_keys(E.lookup_keys(raw_accidents), spark.read.parquet(stores.ledger))
     requests = E.build_requests(E.batch_keys(pending))
-    wait = time.sleep
     if transport is None:
         requests, transport, wait = E.replay_requests(requests, recorded), E.replay_transport, _no_wait
     requests = requests.withColumn("day", F.col("fecha"))
@@ -208,7 +211,7 @@ def extract_weather(spark: SparkSession, raw_accidents: DataFrame, stores: Extra
     dates_at_once = 1
     if transport is None:
         callers, dates_at_once = _parallelism(spark), RECORDED_DATES_AT_ONCE
-    for _ in extraction_steps(spark, raw_accidents, stores, transport, recorded, max_dates, run_id, callers, dates_at_once):
+    for _ in extraction_steps(spark, pending_of(spark, raw_accidents, stores), stores, transport, recorded, max_dates, run_id, callers, dates_at_once):
         pass
     return E.ledger_entries(E.batch_outcomes(stores.answers_of(spark, run_id)))
 
@@ -223,7 +226,8 @@ def crash_recovery(spark: SparkSession, folder: str, stop_after: int = 10, trans
     stores = stores or ExtractionStores.seeded(spark, folder)
     accidents, recorded = inputs.accidents(spark, folder), recorded_answers(spark, folder)
     kept: list[tuple[str]] = []
-    for step in extraction_steps(spark, accidents, stores, transport, recorded, run_id=1, batches_at_once=1):
+    pending = pending_of(spark, accidents, stores)
+    for step in extraction_steps(spark, pending, stores, transport, recorded, run_id=1, batches_at_once=1):
         if step.settled:
             kept.append((step.day,))
         elif len(kept) == stop_after:
@@ -240,6 +244,40 @@ def crash_recovery(spark: SparkSession, folder: str, stop_after: int = 10, trans
         F.coalesce("place_hours", F.lit(0)).alias("place_hours"))
 
 
+def failed_keys(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores) -> DataFrame:
+    """Places and dates of accidents whose date failed and was never completed, and whether weather is ``missing``."""
+    dates = E.settled_dates(spark.read.parquet(stores.ledger)).where("in_failed AND NOT in_progress")
+    keys = E.lookup_keys(raw_accidents).join(dates.select(F.col("line").alias("fecha")), "fecha", "left_semi")
+    known = spark.read.parquet(stores.weather).select(
+        F.left("timestamp", F.lit(10)).alias("fecha"), F.col("latitude").cast("decimal(10,2)").alias("lat"),
+        F.col("longitude").cast("decimal(10,2)").alias("lon"), F.lit(True).alias("known")).distinct()
+    return keys.join(known, ["fecha", "lat", "lon"], "left").select("fecha", "lat", "lon", F.col("known").isNull().alias("missing"))
+
+
+def repair_failed_dates(spark: SparkSession, raw_accidents: DataFrame, stores: ExtractionStores, transport,
+                        callers: int = 1, wait: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetch the places that failed dates still lack, and settle these dates as complete.
+
+    A normal run never asks for a settled date again, failed ones included. Here only missing places are requested, and
+    stored weather stays as it is. A date is completed by a progress line after its weather is stored, at once if it
+    lacks nothing. One that fails again is asked for again by the next repair.
+
+    One row per date: ``missing_places``, ``n_batches``, ``n_failed_batches``, ``rows_added`` and ``status``.
+    """
+    keys = stored(failed_keys(spark, raw_accidents, stores), "failed-keys")
+    dates = keys.groupBy("fecha").agg(F.count_if("missing").alias("missing_places"))
+    whole = dates.where("missing_places = 0").select(F.lit(E.PROGRESS_LEDGER).alias("ledger"), F.col("fecha").alias("line"))
+    whole.write.mode("append").parquet(stores.ledger)
+    run_id = uuid.uuid4().int >> 65
+    for _ in extraction_steps(spark, keys.where("missing").drop("missing"), stores, transport, run_id=run_id, callers=callers, wait=wait):
+        pass
+    outcomes = E.batch_outcomes(stores.answers_of(spark, run_id))
+    added = E.flatten_hourly(outcomes, keep=["fecha"]).groupBy("fecha").agg(F.count(F.lit(1)).alias("rows_added"))
+    found = dates.join(E.ledger_entries(outcomes), "fecha", "left").join(added, "fecha", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_batches", "n_failed_batches", "rows_added")]
+    return found.select("fecha", "missing_places", *counts, F.coalesce("status", F.lit("complete")).alias("status"))
+
+
 def extraction_run(spark: SparkSession, folder: str, transport=None, stores: ExtractionStores | None = None,
                    max_dates: int | None = None, run_id: int | None = None) -> DataFrame:
     """One resumable extraction run for the folder's accidents, answered from its recorded answers

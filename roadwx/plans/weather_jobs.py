@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadwx.functions import grid_key, hour_of, to_double
 from roadwx.operators.enrich import FAILED_LEDGER, PROGRESS_LEDGER
+from roadwx.operators.joins import join_grid_hour
 from roadwx.operators.nearest import great_circle_km, tile_of, tiles_within
 from roadwx.plans import extraction_jobs, inputs
 from roadwx.plans.extraction_jobs import LOOKUP_KEYS_CTE
@@ -122,6 +123,75 @@ def weather_exposure_risk(spark: SparkSession, folder: str) -> DataFrame:
                          stage_weather(inputs.weather_rows(spark, folder)))
 
 
+#: Hours before an accident in which rain still counts as recent.
+PRIOR_HOURS = 6
+
+
+def prior_rain(staged_accidents: DataFrame, raw_weather: DataFrame, hours: int = PRIOR_HOURS) -> DataFrame:
+    """Rain at each accident's place in the ``hours`` whole hours before its own hour, and in that hour.
+
+    An accident asks for each of these hours by an equi-join on cell, date and hour, so the window crosses midnight
+    without a range join, and only weather that some accident asks for is deduplicated. One row per accident:
+    ``hours_known`` hours with a measurement, their sum ``rain_before_mm``, ``hours_since_rain`` back to the latest wet
+    hour, and ``rain_now_mm``. Without measurements the last three are NULL.
+    """
+    own_hour = F.timestamp_add("HOUR", hour_of("horario"), F.col("data_inversa").cast("timestamp_ntz"))
+    asked = staged_accidents.select("id_accidente", "lat_r", "lon_r", own_hour.alias("own_hour"),
+                                    F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("back"))
+    moment = F.timestamp_add("HOUR", -F.col("back"), F.col("own_hour"))
+    asked = asked.select("id_accidente", "lat_r", "lon_r", "back", F.to_date(moment).alias("data_inversa"), F.hour(moment).alias("hour"))
+    weather = stage_weather(raw_weather, events=asked, one_per_hour=True).select(
+        F.col("lat_r").alias("cell_lat"), F.col("lon_r").alias("cell_lon"), "fecha", "hora", "precipitation")
+    known = asked.join(weather, F.expr("lat_r = cell_lat AND lon_r = cell_lon AND data_inversa = fecha AND hour = hora"), "left")
+    before = F.col("back") > 0
+    return known.groupBy("id_accidente").agg(
+        F.count(F.when(before, F.col("precipitation"))).cast("int").alias("hours_known"),
+        F.sum(F.when(before, F.col("precipitation"))).alias("rain_before_mm"),
+        F.min(F.when(before & (F.col("precipitation") > 0), F.col("back"))).alias("hours_since_rain"),
+        F.max(F.when(~before, F.col("precipitation"))).alias("rain_now_mm"))
+
+
+def accident_prior_rain(spark: SparkSession, folder: str, hours: int = PRIOR_HOURS) -> DataFrame:
+    """How wet the road may still have been: rain at every accident's place in the hours before it."""
+    return prior_rain(stage_accidents(inputs.accidents(spark, folder)), inputs.weather_rows(spark, folder), hours)
+
+
+#: Farthest accident on the same highway, in km along it, whose coordinates stand for a missing one's.
+MAX_ROAD_KM = 1
+
+
+def recovered_locations(staged_accidents: DataFrame, raw_weather: DataFrame, max_km: int = MAX_ROAD_KM) -> DataFrame:
+    """Place accidents without coordinates at the closest located accident of their highway, and give them its weather.
+
+    Located accidents at one kilometre mark count once, by their smallest number, so a busy spot is one row. Marks and
+    accidents meet in stretches of ``max_km``: an accident looks into its own stretch and both next to it.
+    """
+    on_road = F.expr("uf NOT IN ('NA', '') AND br NOT IN ('NA', '') AND km IS NOT NULL")
+    stretch = F.floor(F.col("km") / max_km).cast("long")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    place = F.struct(F.col("id_accidente").alias("neighbour_id"), "latitude", "longitude", "lat_r", "lon_r")
+    marks = staged_accidents.where(located & on_road).groupBy("uf", "br", "km", stretch.alias("stretch")).agg(
+        F.min(place).alias("place")).withColumnRenamed("km", "mark_km")
+
+    lost = staged_accidents.where(~located).select("id_accidente", "uf", "br", "km", "data_inversa", hour_of("horario").alias("hour"))
+    offset = F.abs(F.col("km") - F.col("mark_km")).cast("decimal(10,3)")
+    searching = lost.where(on_road).withColumn("stretch", F.explode(F.sequence(stretch - 1, stretch + 1)))
+    nearest = searching.join(marks, ["uf", "br", "stretch"]).where(offset <= max_km).groupBy("id_accidente").agg(
+        F.min(F.struct(offset.alias("km_offset"), "place")).alias("near"))
+    placed = lost.join(nearest, "id_accidente", "left").select(
+        "id_accidente", "data_inversa", "hour", "near.km_offset", "near.place.*")
+
+    weather = stage_weather(raw_weather, events=placed, one_per_hour=True)
+    joined = join_grid_hour(placed, weather, [("lat_r", "lat_r"), ("lon_r", "lon_r"), ("data_inversa", "fecha"), ("hour", "hora")], CARRIED)
+    return joined.select("id_accidente", "neighbour_id", "km_offset", "latitude", "longitude",
+                         *[f"clima_{c}" for c in CARRIED], "clima_join_match")
+
+
+def accident_location_recovery(spark: SparkSession, folder: str, max_km: int = MAX_ROAD_KM) -> DataFrame:
+    """Coordinates and weather for accidents that lack usable coordinates, from their highway and kilometre."""
+    return recovered_locations(stage_accidents(inputs.accidents(spark, folder)), inputs.weather_rows(spark, folder), max_km)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _KM_SQL = """2 * 6371 * asin(sqrt(pow(sin(radians(w.lat_r - a.latitude) / 2), 2)
@@ -159,3 +229,27 @@ expected AS (SELECT weather_desc, place_hours, coalesce(accidents, 0) AS acciden
 SELECT weather_desc, CAST(sum(place_hours) AS BIGINT) AS place_hours, CAST(sum(accidents) AS BIGINT) AS accidents,
   sum(expected) AS expected, CASE WHEN sum(expected) > 0 THEN sum(accidents) / sum(expected) END AS relative_risk
 FROM expected GROUP BY weather_desc"""
+
+ACCIDENT_PRIOR_RAIN_SQL = f"""WITH {STAGED_ACCIDENTS_SQL}, {CELL_WEATHER_SQL},
+known AS (SELECT id_accidente, w.precipitation AS mm,
+    date_diff('hour', w.timestamp_utc, date_trunc('hour', a.data_inversa + CAST(a.horario AS TIME))) AS back
+  FROM staged_accidents a LEFT JOIN cell_weather w ON a.lat_r = w.lat_r AND a.lon_r = w.lon_r
+   AND w.timestamp_utc BETWEEN date_trunc('hour', a.data_inversa + CAST(a.horario AS TIME)) - INTERVAL {PRIOR_HOURS} HOUR
+     AND a.data_inversa + CAST(a.horario AS TIME))
+SELECT id_accidente, CAST(count(mm) FILTER (WHERE back > 0) AS INTEGER) AS hours_known, sum(mm) FILTER (WHERE back > 0) AS rain_before_mm,
+  CAST(min(back) FILTER (WHERE back > 0 AND mm > 0) AS INTEGER) AS hours_since_rain, max(mm) FILTER (WHERE back = 0) AS rain_now_mm
+FROM known GROUP BY id_accidente"""
+
+ACCIDENT_LOCATION_RECOVERY_SQL = f"""WITH {STAGED_ACCIDENTS_SQL}, {CELL_WEATHER_SQL},
+near AS (SELECT a.id_accidente, b.id_accidente AS neighbour_id, abs(a.km - b.km) AS km_offset, b.latitude, b.longitude, b.lat_r, b.lon_r
+  FROM staged_accidents a JOIN staged_accidents b ON a.uf = b.uf AND a.br = b.br AND abs(a.km - b.km) <= {MAX_ROAD_KM}
+  WHERE (a.latitude IS NULL OR a.longitude IS NULL) AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL
+    AND a.uf NOT IN ('NA', '') AND a.br NOT IN ('NA', '')
+  QUALIFY row_number() OVER (PARTITION BY a.id_accidente ORDER BY km_offset, neighbour_id) = 1)
+SELECT a.id_accidente, neighbour_id, CAST(km_offset AS DECIMAL(10,3)) AS km_offset, n.latitude, n.longitude,
+  w.weather_desc AS clima_weather_desc, w.temperature_2m AS clima_temperature_2m, w.precipitation AS clima_precipitation,
+  w.lat_r IS NOT NULL AS clima_join_match
+FROM staged_accidents a LEFT JOIN near n USING (id_accidente)
+LEFT JOIN cell_weather w ON n.lat_r = w.lat_r AND n.lon_r = w.lon_r AND a.data_inversa = w.fecha
+  AND hour(strptime(a.horario, '%H:%M:%S')) = w.hora
+WHERE a.latitude IS NULL OR a.longitude IS NULL"""

@@ -12,8 +12,10 @@ from roadwx.operators.deliveries import delivery_changes
 from roadwx.operators.nearest import great_circle_km, tile_of, tiles_within
 from roadwx.operators.reports import dashboard_panels
 from roadwx.plans.accident_jobs import months_between, store_by_month
-from roadwx.plans.weather_jobs import exposure_risk, nearest_weather, weather_gaps
-from roadwx.schemas import HOURLY_VARIABLES, WEATHER_RAW_SCHEMA
+from roadwx.plans.chain_jobs import accident_chains
+from roadwx.plans.staging_loss import accident_columns, staging_losses
+from roadwx.plans.weather_jobs import exposure_risk, nearest_weather, prior_rain, recovered_locations, weather_gaps
+from roadwx.schemas import ACCIDENT_COLUMNS, ACCIDENT_RAW_SCHEMA, HOURLY_VARIABLES, WEATHER_RAW_SCHEMA
 
 ACCIDENTS = "id_accidente long, latitude double, longitude double, lat_r double, lon_r double, data_inversa date, horario string"
 
@@ -82,6 +84,50 @@ def test_exposure_risk(spark):
     assert got == {"dry": (2, 0, 2.0, 0.0), "wet": (2, 4, 2.0, 2.0), "fog": (1, 0, 0.0, None)}
 
 
+def test_rain_before_an_accident_crosses_midnight(spark):
+    accidents = spark.createDataFrame([accident(1, -1.0, -2.0, day=2), accident(2, None, None), accident(3, -1.0, -2.0, "10:00:00")], ACCIDENTS)
+    rows = [weather("-1.0", "-2.0", hour, day, precipitation=mm) for day, hour, mm in
+            ((1, 21, "9"), (1, 22, "1.5"), (1, 23, "0.5"), (2, 0, "0"), (2, 1, ""), (2, 4, "0.25"), (2, 5, "7"))]
+    got = prior_rain(accidents, spark.createDataFrame(rows + rows, WEATHER_RAW_SCHEMA)).orderBy("id_accidente").collect()
+    assert [tuple(r) for r in got] == [(1, 3, 2.0, 5, 0.25), (2, 0, None, None, None), (3, 0, None, None, None)]
+
+
+def test_locations_come_from_the_nearest_accident_on_the_road(spark):
+    roads = [(1, "SP", "116", "10.9", -1.0), (2, "SP", "116", "12.1", -3.0), (3, "SP", "116", "11.5", None), (4, "SP", "116", "13.100", None),
+             (5, "SP", "116", "13.101", None), (6, "RJ", "116", "11.5", None), (7, "NA", "116", "1", -5.0), (8, "NA", "116", "1", None),
+             (9, "SP", "116", None, None), (10, "SP", "116", "12.1", -4.0)]
+    df = spark.createDataFrame(roads, "id_accidente long, uf string, br string, km string, latitude double").selectExpr(
+        "* EXCEPT (km)", "CAST(km AS DECIMAL(10,3)) AS km", "CAST(-2 AS DOUBLE) AS longitude", "latitude AS lat_r", "CAST(-2 AS DOUBLE) AS lon_r",
+        "DATE'2026-01-01' AS data_inversa", "'04:30:00' AS horario")
+    stored_weather = spark.createDataFrame([weather("-3.0", "-2.0", 4)], WEATHER_RAW_SCHEMA)
+    got = {r.id_accidente: (r.neighbour_id, r.km_offset and float(r.km_offset), r.latitude, r.clima_temperature_2m, r.clima_join_match)
+           for r in recovered_locations(df, stored_weather).collect()}
+    nothing = (None, None, None, None, False)
+    assert got == {3: (1, 0.6, -1.0, None, False), 4: (2, 1.0, -3.0, 20.0, True), 5: nothing, 6: nothing, 8: nothing, 9: nothing}
+
+
+def test_chains_reach_over_midnight_and_count_repeats_once(spark):
+    rows = [(1, "a", "BR", "10", "2026-01-01", "23:30:00", 1), (2, "b", "BR", "12", "2026-01-02", "00:30:00", 2), (3, "b", "BR", "12", "2026-01-02", "00:30:00", 3),
+            (4, "c", "BR", "14", "2026-01-02", "01:30:00", None), (5, "d", "BR", "16.001", "2026-01-02", "01:30:00", 9), (6, "e", "BR", "14", "2026-01-02", "02:30:01", 9),
+            (7, "f", "NA", "14", "2026-01-02", "01:30:00", 9), (8, "g", "XX", "0", "2026-01-02", "01:30:00", 9), (9, "g", "XX", "0", "2026-01-02", "01:30:00", 9)]
+    df = spark.createDataFrame(rows, "id_accidente long, id_source_record string, br string, km string, data_inversa string, horario string, mortos int").selectExpr(
+        "* EXCEPT (km, data_inversa)", "CAST(km AS DECIMAL(10,3)) AS km", "CAST(data_inversa AS DATE) AS data_inversa", "'SP' AS uf")
+    chain, = accident_chains(df).collect()
+    assert (chain.chain_id, chain.accidents, float(chain.km_from), float(chain.km_to), chain.mortos_total) == (1, 3, 10.0, 14.0, 4)
+    assert (chain.first_at, chain.last_at) == (dt.datetime(2026, 1, 1, 23, 30), dt.datetime(2026, 1, 2, 1, 30))
+
+
+def test_values_that_staging_would_lose(spark):
+    raw = {"data_inversa": ["2026-01-01", "01/02/2026", "NA"], "horario": ["10:00:00", "10:00", ""], "km": ["1.234,5", "NA", "7,5"],
+           "latitude": ["-1,5", "", "x"], "pessoas": ["na", "1.5", "NA"]}
+    rows = [{c: raw.get(c, ["1"] * 3)[i] for c in ACCIDENT_COLUMNS} for i in (0, 1, 2, 2)]
+    df = spark.createDataFrame([tuple(row.values()) for row in rows], ACCIDENT_RAW_SCHEMA)
+    got = staging_losses(df, "t", *accident_columns(), ["NA", ""]).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [
+        ("data_inversa", "01/02/2026", "stops", 1), ("data_inversa", "NA", "stops", 2), ("horario", "", "stops", 2), ("horario", "10:00", "stops", 1),
+        ("km", "1.234,5", "lost", 1), ("latitude", "x", "lost", 2), ("pessoas", "na", "lost", 1)]
+
+
 def test_delivery_changes(spark):
     columns = ["id", "town", "cause", "km"]
     rows = [("1", "a", "x", "NA", 1), ("1", "a", "x", "NA", 1), ("2", "a", "x", "1", 0), ("2", "a", "x", "1", 1), ("2", "a", "x", "1", 1),
