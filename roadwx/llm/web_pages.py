@@ -22,7 +22,7 @@ BLOCKS = frozenset(
     "tfoot th thead title tr ul".split())
 #: Elements that never hold main text.
 NEVER = frozenset(
-    "aside button canvas dialog embed fieldset footer form head header iframe label math menu nav noscript object option "
+    "aside button canvas dialog embed fieldset footer form head header iframe label menu nav noscript object option "
     "script search select style svg template textarea title".split())
 #: Words in class, id or role that mark what surrounds an article.
 AROUND_WORDS = (
@@ -31,6 +31,8 @@ AROUND_WORDS = (
     r"social|sponsor\w*|subscribe|toolbar|widget)")
 AROUND = re.compile(AROUND_WORDS)
 PARTLY_AROUND = re.compile(rf"(?:^|[^a-z]){AROUND_WORDS}(?:$|[^a-z])")
+#: Names of what readers wrote. They hide long text too, unless a wrapper only says that it has such a part.
+READERS = re.compile(r"(?<!has-)(?<!with-)(?<!no-)(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])(?![-_]?(?:open|closed|enabled|disabled))")
 ARTICLE = frozenset({"article", "main"})
 #: Elements that may hold a whole article.
 CONTAINERS = frozenset("article body center div main section td".split())
@@ -55,19 +57,20 @@ Block = tuple[tuple[str, ...], tuple[int, ...], str]
 class BlockParser(HTMLParser):
     """Splits a page into text blocks, each with its path of block elements.
 
-    Elements in ``wrappers``, by number, show although part of a name says that they surround the article.
+    Elements whose names are in ``wrappers`` show although part of a name says that they surround the article.
     """
 
-    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+    def __init__(self, wrappers: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.open: list[tuple[str, int, bool, bool]] = []
         self.text: list[str] = []
         self.blocks: list[Block] = []
         self.elements = self.hidden = 0
-        #: Elements that only part of a name hides, from the outermost open one inwards, and the text each holds itself.
-        self.doubtful: tuple[int, ...] = ()
-        self.held: dict[tuple[int, ...], int] = defaultdict(int)
+        #: Names of the open elements that only part of a name hides, outermost first, and the text that elements
+        #: with these names hold together.
+        self.doubtful: tuple[str, ...] = ()
+        self.held: dict[tuple[str, ...], int] = defaultdict(int)
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -100,10 +103,12 @@ class BlockParser(HTMLParser):
             hides = tag in NEVER or any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
             doubtful = False
             if names and not hides and tag not in ("html", "body", *ARTICLE):
-                hides = any(map(AROUND.fullmatch, names.split()))
-                doubtful = not hides and self.elements not in self.wrappers and bool(PARTLY_AROUND.search(names))
+                # The id of a section in an article is where links to its heading lead, not what it is for.
+                said = dict(attrs).get("class") or "" if tag == "section" and any(name in ARTICLE for name, *_ in self.open) else names
+                hides = any(map(AROUND.fullmatch, said.lower().split())) or bool(READERS.search(said.lower()))
+                doubtful = not hides and names not in self.wrappers and bool(PARTLY_AROUND.search(said.lower()))
             if doubtful:
-                self.doubtful += (self.elements,)
+                self.doubtful += (names,)
             self.open.append((tag, self.elements, hides, doubtful))
             self.hidden += hides
 
@@ -124,8 +129,8 @@ class BlockParser(HTMLParser):
                 self.text.append(data)
 
 
-def page_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> list[Block]:
-    """Visible text blocks. An element that holds most of the text itself is a wrapper, and so are those around it."""
+def page_blocks(html: str, wrappers: frozenset[str] = frozenset()) -> list[Block]:
+    """Visible text blocks. Elements of equal names that hold most of the text are wrappers, as are those around them."""
     parser = BlockParser(wrappers)
     parser.feed(html)
     parser.close()

@@ -115,3 +115,16 @@ def test_main_text_keeps_tables_long_quotes_and_wrapped_articles():
         assert all(part.strip() in text for part in paragraphs)
         assert all(part in text for part in ("Rainfall", "12 mm", "Wind", "3 m/s", "call(y)"))
         assert not any(part in text for part in ("Home", "Shop", "Imprint"))
+
+
+def test_main_text_of_pages_whose_names_mislead():
+    # Made-up pages: page builders call everything a widget, and headings have ids for links.
+    told = [f"Sentence {i} of the story, told at some length. It goes on here, and then it ends." for i in range(6)]
+    menu = "<div class='elementor-nav-menu'><ul><li>Home<li>News</ul></div>"
+    widgets = "".join(f"<div class='elementor-widget elementor-text'><p>{text}</p></div>" for text in told)
+    assert main_text(f"<body>{menu}{widgets}</body>") == "\n\n".join(told)
+    sections = "".join(f"<section id='{name}'><p>{text}</p></section>" for name, text in zip(("intro", "search", "related"), told))
+    assert main_text(f"<article>{sections}</article>") == "\n\n".join(told[:3])
+    assert main_text("<article><p>The area, as known, is <math><mi>a</mi><mo>=</mo><mn>4</mn></math>.</p></article>") == "The area, as known, is a=4."
+    comments = "".join(f"<div class='user-comments'><p>{text * 3}</p></div>" for text in told)
+    assert main_text(f"<div class='post has-comments'><p>{told[0]}</p><p>{told[1]}</p></div>{comments}") == "\n\n".join(told[:2])
