@@ -25,15 +25,15 @@ def filter_state(df: DataFrame, states: Sequence[str] | None = None, column: str
 def filter_dates(df: DataFrame, start=None, end=None, column: str = "data_inversa") -> DataFrame:
     """Keep rows whose date lies in [start, end]; both ends inclusive, either may be omitted."""
     if start is not None:
-        df = df.where(F.col(column) >= F.lit(_as_date(start)))
+        df = df.where(F.col(column) >= F.lit(as_date(start)))
     if end is not None:
-        df = df.where(F.col(column) <= F.lit(_as_date(end)))
+        df = df.where(F.col(column) <= F.lit(as_date(end)))
     return df
 
 
 def previous_months(as_of, n: int = 12) -> tuple[dt.date, dt.date]:
     """First and last day of the ``n`` whole months before the month holding ``as_of``."""
-    day = _as_date(as_of)
+    day = as_date(as_of)
     first_of_month = day.replace(day=1)
     months = first_of_month.year * 12 + first_of_month.month - 1 - n
     start = dt.date(months // 12, months % 12 + 1, 1)
@@ -51,7 +51,7 @@ def dashboard_rows(mart: DataFrame, states: Sequence[str] | None = None, start=N
     return filter_dates(filter_state(mart, states), start, end)
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
