@@ -12,7 +12,6 @@ from roadwx.functions.cleaning import (
 from roadwx.functions.coordinates import (
     float_text,
     grid_key,
-    join_values,
     request_coordinate,
     response_coordinate,
 )
@@ -27,7 +26,7 @@ from roadwx.functions.timecols import (
 
 __all__ = [
     "comma_number", "day_phase", "day_phase_from_flag", "flag", "float_text", "grid_key",
-    "hour_of", "join_values", "local_to_epoch", "null_if", "request_coordinate",
+    "hour_of", "local_to_epoch", "null_if", "request_coordinate",
     "response_coordinate", "safe_int", "split_multivalue", "strict_date",
     "strict_local_timestamp", "strip_field", "time_of_day", "to_double", "wmo_label",
 ]

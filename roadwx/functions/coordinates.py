@@ -73,8 +73,3 @@ def response_coordinate(c) -> Column:
 def float_text(c) -> Column:
     """Shortest float form of a number: ``-7.3``, ``-48.0``, ``-22.78``."""
     return as_col(c).cast("double").cast("string")
-
-
-def join_values(values, sep: str = ",") -> Column:
-    """Join an array of numbers in float form (``-7.3``, not ``-7.30``)."""
-    return F.array_join(F.transform(as_col(values), lambda v: float_text(v)), sep)

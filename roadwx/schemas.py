@@ -35,12 +35,6 @@ WEATHER_MEASURES = [
     "wind_speed_10m", "wind_gusts_10m", "shortwave_radiation", "is_day",
 ]
 
-# Eight further hourly variables of the whole-day single-accident answers.
-EXTRA_HOURLY_VARIABLES = [
-    "rain", "snowfall", "visibility", "apparent_temperature", "surface_pressure",
-    "cloud_cover", "wind_direction_10m", "sunshine_duration",
-]
-
 ARCHIVE_TIMEZONE = "America/Sao_Paulo"
 
 
