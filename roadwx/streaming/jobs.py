@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadwx.functions import strip_field
-from roadwx.plans.models import CONVERTED_SUFFIX, accident_weather_join, strip_columns
-from roadwx.sources.csv_files import field_values
+from roadwx.operators.keys import keep_first
+from roadwx.plans.models import CONVERTED_SUFFIX, WEATHER_KEYS, accident_weather_join, strip_columns
 from roadwx.schemas import ACCIDENT_COLUMNS, ACCIDENT_RAW_SCHEMA, WEATHER_COLUMNS, WEATHER_RAW_SCHEMA
+from roadwx.session import configure
+from roadwx.sources import files
+from roadwx.sources.csv_files import field_values
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -50,26 +54,27 @@ def deduplicate_weather_stream(stream: DataFrame, table: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Keep the first-arrived whole row per raw (latitude, longitude, timestamp) text.
 
-    ``stream`` comes from ``weather_file_stream``: one file per micro-batch, with each row's file and place in it.
-    The state store keeps every key's first row and the latest file that repeated the key. Both files are the same
-    only for keys that are new in this micro-batch, so nothing already written is read again. Each micro-batch
-    replaces its own folder, so one that is run again after a failure adds nothing twice.
+    ``stream`` comes from ``weather_file_stream``, with each row's file and place in it. Keys are kept for good, so
+    they aren't held in memory: each micro-batch is compared with the rows that earlier ones stored in ``table``.
+    It replaces its own folder, so one that is run again after a failure adds nothing twice.
     """
-    keys = ["latitude", "longitude", "timestamp"]
-    first = F.min(F.struct("file", "place", F.struct(*WEATHER_COLUMNS).alias("row"))).alias("first")
-    seen = stream.groupBy(*keys).agg(first, F.max("file").alias("latest"))
+    stored_rows = StructType([*WEATHER_RAW_SCHEMA, StructField("batch", LongType())])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("first.file = latest").select("first.row.*")
-        new.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        spark = configure(batch.sparkSession)
+        rows = batch.withColumn("arrived", F.lit(True))
+        if files.exists(spark, table):
+            earlier = spark.read.schema(stored_rows).parquet(table).where(F.col("batch") < batch_id)
+            rows = rows.unionByName(earlier.select(*WEATHER_KEYS, F.lit(False).alias("arrived")), allowMissingColumns=True)
+        first = keep_first(rows, WEATHER_KEYS, [F.col(c) for c in ("arrived", "file", "place")])
+        first.where("arrived").select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = seen.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return _start(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now)
 
 
 def weather_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw weather Parquet files landing in ``folder``, one per micro-batch in order of arrival, with each row's place."""
-    stream = spark.readStream.schema(WEATHER_RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    """Raw weather Parquet files landing in ``folder``, with each row's file, in order of arrival, and place."""
+    stream = spark.readStream.schema(WEATHER_RAW_SCHEMA).parquet(folder)
     file = F.struct("_metadata.file_modification_time", "_metadata.file_name")
     return stream.select(*WEATHER_COLUMNS, file.alias("file"), F.col("_metadata.row_index").alias("place"))
 
