@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from roadwx.plans import inputs
 from roadwx.schemas import ACCIDENT_COLUMNS
 from roadwx.sources import csv_files
 
@@ -70,3 +71,15 @@ def test_header_only_file_and_record_limit(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert {r.file_name: r.rows_written for r in report} == {"empty_utf8.csv": 1, "full_utf8.csv": 10}
     assert csv_files.read_csv_dir(spark, tmp_dir, converted=True).count() == 9
+
+
+def test_text_tables_are_scanned_in_small_pieces(spark, sf_tiny):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, kept in (("128m", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(key, given)
+            inputs.weather_rows(spark, sf_tiny)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.set(key, before)
