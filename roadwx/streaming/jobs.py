@@ -18,7 +18,7 @@ from roadwx.plans.models import CONVERTED_SUFFIX, WEATHER_KEYS, accident_weather
 from roadwx.schemas import ACCIDENT_COLUMNS, ACCIDENT_RAW_SCHEMA, WEATHER_COLUMNS, WEATHER_RAW_SCHEMA
 from roadwx.session import configure
 from roadwx.sources import files
-from roadwx.sources.csv_files import field_values
+from roadwx.sources.csv_files import field_values, file_name
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -27,17 +27,19 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def accident_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def accident_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Accident CSV files landing in ``folder`` (Latin-1, ';', quoted, header) as a stream.
 
+    A file may land in parts, as a folder with its name that is moved in whole.
+
     Converted copies (``*_utf8.csv``) are ignored; every field is stripped and
     the file name kept in ``source_file``.
     """
     stream = (spark.readStream.schema(ACCIDENT_RAW_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxBytesPerTrigger", bytes_per_batch)
               .option("pathGlobFilter", "*.csv")
-              .csv(folder, sep=";", quote='"', escape='"', header=True, encoding="ISO-8859-1", multiLine=True, lineSep="\n"))
-    named = stream.select(*field_values(ACCIDENT_COLUMNS), F.col("_metadata.file_name").alias("source_file"))
+              .csv(f"{folder.rstrip('/')}/*.csv", sep=";", quote='"', escape='"', header=True, encoding="ISO-8859-1", multiLine=True, lineSep="\n"))
+    named = stream.select(*field_values(ACCIDENT_COLUMNS), file_name().alias("source_file"))
     originals = named.where(~F.col("source_file").endswith(CONVERTED_SUFFIX))
     return strip_columns(originals, ACCIDENT_COLUMNS)
 

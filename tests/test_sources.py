@@ -5,6 +5,7 @@ import pytest
 from roadwx.plans import inputs
 from roadwx.schemas import ACCIDENT_COLUMNS
 from roadwx.sources import csv_files
+from roadwx.streaming import jobs
 
 
 def _write_latin1(path, rows):
@@ -83,3 +84,21 @@ def test_text_tables_are_scanned_in_small_pieces(spark, sf_tiny):
             assert spark.conf.get(key) == kept
     finally:
         spark.conf.set(key, before)
+
+
+def test_files_in_parts_are_one_file(spark, tmp_dir):
+    source = os.path.join(tmp_dir, "in")
+    os.makedirs(os.path.join(source, "big.csv"))
+    _write_latin1(os.path.join(source, "small.csv"), [_record(id="7")])
+    for part in range(3):
+        _write_latin1(os.path.join(source, "big.csv", f"part-{part}.csv"), [_record(id=f" {part}{i}", uop='"a\r\nb"') for i in range(2)])
+    assert {tuple(r) for r in csv_files.file_record_counts(spark, source).collect()} == {("big.csv", 6), ("small.csv", 1)}
+    report = csv_files.transcode_csv(spark, source, source, os.path.join(tmp_dir, "parts")).collect()
+    assert {tuple(r) for r in report} == {("big_utf8.csv", 7), ("small_utf8.csv", 2)}
+    assert os.path.isfile(os.path.join(source, "small_utf8.csv"))
+    for part in range(3):
+        back = csv_files.read_clean_csv(spark, os.path.join(source, "big_utf8.csv", f"part-{part:05d}.csv"), ACCIDENT_COLUMNS)
+        assert [(r.id, r.uop) for r in back.collect()] == [(f"{part}0", "a\r\nb"), (f"{part}1", "a\r\nb")]
+    jobs.load_accident_files(spark, source, os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "checkpoint")).awaitTermination()
+    loaded = spark.read.parquet(os.path.join(tmp_dir, "table")).groupBy("source_file").count().collect()
+    assert {tuple(r) for r in loaded} == {("big.csv", 6), ("small.csv", 1)}
