@@ -3,6 +3,8 @@
 from roadwx.plans import dashboard_jobs, inputs
 from roadwx.plans.accident_jobs import mart
 from roadwx.plans.models import build_mart
+from roadwx.schemas import ACCIDENT_COLUMNS, WEATHER_COLUMNS, all_text
+from roadwx.session import configure_text_tables
 
 
 def test_places_written_in_two_ways_give_one_row_per_accident(spark, sf_tiny):
@@ -28,3 +30,20 @@ def test_weather_is_read_only_by_panels_that_show_it(spark, sf_tiny):
 
     assert tables(dashboard_jobs.top_causes(spark, sf_tiny)) == {"accident_records.parquet"}
     assert "weather_hourly.parquet" in tables(dashboard_jobs.casualties_by_condition(spark, sf_tiny, by="clima_weather_desc"))
+
+
+def test_weather_is_shuffled_once(spark):
+    configure_text_tables(spark)
+    accidents = spark.createDataFrame([], all_text(ACCIDENT_COLUMNS))
+    weather = spark.createDataFrame([], all_text(WEATHER_COLUMNS))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,"
+                   "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = build_mart(accidents, weather, keyed=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 3, plan  # weather, the cells and dates of accidents, and accidents
