@@ -16,11 +16,14 @@ from roadwx.plans import extraction_jobs, inputs
 from roadwx.plans.extraction_jobs import LOOKUP_KEYS_CTE
 from roadwx.plans.models import (
     ACCIDENT_WEATHER_JOIN_SQL,
+    CELL_DAY,
+    CELL_TEXT,
     CELL_WEATHER_SQL,
     STAGED_ACCIDENTS_SQL,
     stage_accidents,
     stage_accidents_without_key,
     stage_weather,
+    with_cell_text,
 )
 from roadwx.schemas import HOURLY_VARIABLES
 
@@ -106,9 +109,9 @@ def exposure_risk(accidents: DataFrame, staged_weather: DataFrame) -> DataFrame:
     weather, so weather is read once and a busy cell stays one row. Expected numbers are worked out for each hour of
     the day apart, because traffic and weather both follow the clock. ``relative_risk`` is NULL when none are expected.
     """
-    counted = accidents.groupBy("lat_r", "lon_r", F.col("data_inversa").alias("fecha"), hour_of("horario").alias("hora")).agg(
+    counted = with_cell_text(accidents).groupBy(*CELL_TEXT, F.col("data_inversa").alias("fecha"), hour_of("horario").alias("hora")).agg(
         F.count(F.lit(1)).alias("accidents"))
-    by_hour = staged_weather.join(counted, ["lat_r", "lon_r", "fecha", "hora"], "left").groupBy("weather_desc", "hora").agg(
+    by_hour = with_cell_text(staged_weather).join(counted, [*CELL_DAY, "hora"], "left").groupBy("weather_desc", "hora").agg(
         F.count(F.lit(1)).alias("place_hours"), F.coalesce(F.sum("accidents"), F.lit(0)).alias("accidents"))
     hour = Window.partitionBy("hora")
     expected = F.col("place_hours") * F.sum("accidents").over(hour) / F.sum("place_hours").over(hour)
@@ -120,7 +123,7 @@ def exposure_risk(accidents: DataFrame, staged_weather: DataFrame) -> DataFrame:
 def weather_exposure_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How much more or less often than expected accidents happen under each measured condition."""
     return exposure_risk(stage_accidents_without_key(inputs.accidents(spark, folder)),
-                         stage_weather(inputs.weather_rows(spark, folder)))
+                         stage_weather(inputs.weather_rows(spark, folder), keep=CELL_TEXT))
 
 
 #: Hours before an accident in which rain still counts as recent.
