@@ -1,8 +1,10 @@
 """The mart's one row per accident, and reports that read a stored mart."""
 
-from roadwx.plans import dashboard_jobs, inputs
+from pyspark.sql import functions as F
+
+from roadwx.plans import dashboard_jobs, inputs, quality_jobs
 from roadwx.plans.accident_jobs import mart
-from roadwx.plans.models import build_mart
+from roadwx.plans.models import build_mart, stage_weather
 from roadwx.schemas import ACCIDENT_COLUMNS, WEATHER_COLUMNS, all_text
 from roadwx.session import configure_text_tables
 
@@ -32,6 +34,20 @@ def test_weather_is_read_only_by_panels_that_show_it(spark, sf_tiny):
     assert "weather_hourly.parquet" in tables(dashboard_jobs.casualties_by_condition(spark, sf_tiny, by="clima_weather_desc"))
 
 
+def scanned(df) -> str:
+    """Columns that a query reads from stored files."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return " ".join(line for line in plan.splitlines() if "ReadSchema" in line)
+
+
+def test_measures_are_read_only_where_they_are_used(spark, sf_tiny):
+    staged = stage_weather(inputs.weather_rows(spark, sf_tiny))
+    assert "wind_gusts_10m" in scanned(staged)
+    for df in (staged.agg(F.count_if(F.col("lat_r").isNull()), F.count("timestamp_utc")),
+               quality_jobs.check_not_null(spark, sf_tiny)):
+        assert "timestamp" in scanned(df) and "wind_gusts_10m" not in scanned(df)
+
+
 def test_weather_is_shuffled_once(spark):
     configure_text_tables(spark)
     accidents = spark.createDataFrame([], all_text(ACCIDENT_COLUMNS))
