@@ -43,7 +43,7 @@ def scanned(df) -> str:
 def test_measures_are_read_only_where_they_are_used(spark, sf_tiny):
     staged = stage_weather(inputs.weather_rows(spark, sf_tiny))
     assert "wind_gusts_10m" in scanned(staged)
-    for df in (staged.agg(F.count_if(F.col("lat_r").isNull()), F.count("timestamp_utc")),
+    for df in (staged.agg(F.count_if(F.col("lat_r").isNull()), F.count("timestamp_utc")), dashboard_jobs.weather_match_coverage(spark, sf_tiny),
                quality_jobs.check_not_null(spark, sf_tiny)):
         assert "timestamp" in scanned(df) and "wind_gusts_10m" not in scanned(df)
 
