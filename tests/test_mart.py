@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from roadwx.operators.reports import count_share
 from roadwx.plans import dashboard_jobs, inputs, quality_jobs
 from roadwx.plans.accident_jobs import mart
 from roadwx.plans.models import build_mart, stage_weather
@@ -48,6 +49,13 @@ def test_measures_are_read_only_where_they_are_used(spark, sf_tiny):
         assert "timestamp" in scanned(df) and "wind_gusts_10m" not in scanned(df)
 
 
+def test_shares_work_out_their_rows_once(spark):
+    rows = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    shares = count_share(rows, ["k"])
+    assert {row[:] for row in shares.collect()} == {("a", 2, 66.67), (None, 1, 33.33)}
+    assert "ubquery" not in shares._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weather_is_shuffled_once(spark):
     configure_text_tables(spark)
     accidents = spark.createDataFrame([], all_text(ACCIDENT_COLUMNS))
