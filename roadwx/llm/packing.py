@@ -120,16 +120,22 @@ def pack_batches(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> I
         yield packed(block)
 
 
-def token_lengths(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokens of each document, by the vocabulary file ``tokenizer``, with one end mark."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer)
+def length_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """Count tokens. Words met on the way are forgotten in the end, as later steps need the worker's memory."""
+    encoder = library_encoder(tokenizer)
+    try:
         for batch in batches:
             lengths = [len(ids) // TOKEN_BYTES + 1 for ids in encoder.encode(batch.column(1).to_pylist())]
             yield pa.record_batch([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
+    finally:
+        encoder.forget()
+
 
+def token_lengths(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokens of each document, by the vocabulary file ``tokenizer``, with one end mark."""
     rows = text_rows(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return by_batch(rows, count, "doc_id long, n_tokens long").withColumnRenamed("doc_id", id_col)
+    counted = by_batch(rows, lambda batches: length_batches(batches, tokenizer), "doc_id long, n_tokens long")
+    return counted.withColumnRenamed("doc_id", id_col)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,12 @@ class WordEncoder:
         self.encode_piece = encode_piece
         self.special = {token: np.uint32(token_id).tobytes() for token, token_id in special.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known = KnownWords(encode_piece, {})
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory that known words take."""
+        self.known = KnownWords(self.encode_piece, {})
+        pa.default_memory_pool().release_unused()
 
     def encode_plain(self, text: str) -> bytes:
         return b"".join(map(self.known.__getitem__, normal_words(text)))

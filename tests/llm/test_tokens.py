@@ -3,9 +3,10 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
-from roadwx.llm.packing import SEQUENCE_LENGTHS, cut, pack, pack_sequences
+from roadwx.llm.packing import SEQUENCE_LENGTHS, cut, length_batches, pack, pack_sequences
 from roadwx.llm.token_files import library_encoder, read_tokens, write_tokens
 from roadwx.llm.wordpieces import decode_ids, encode_texts, merging_encoder, tokenizer_path
 
@@ -43,6 +44,15 @@ def test_both_encoders_agree(texts):
     assert merging_encoder(tokenizer_path()).encode(given) == library_encoder(tokenizer_path()).encode(given)
 
 
+def test_counting_tokens_leaves_no_words_in_memory():
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["some words", ""])], ["doc_id", "text"])
+    counted = [count.column(1).to_pylist() for count in length_batches(iter([batch]), tokenizer_path())]
+    assert counted == [[len(library_encoder(tokenizer_path()).encode_text("some words")) // 4 + 1, 1]]
+    library_encoder(tokenizer_path()).encode(["some words"])
+    list(length_batches(iter([batch]), tokenizer_path()))
+    assert not library_encoder(tokenizer_path()).known
+
+
 def test_token_files_round_trip(spark, library, texts, tmp_dir):
     docs = spark.createDataFrame([(len(texts) - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
     write_tokens(docs.repartition(4), f"{tmp_dir}/tokens", tokenizer_path())
